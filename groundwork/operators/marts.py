@@ -160,22 +160,29 @@ def project_timeline_analysis(projects: DataFrame, enriched: DataFrame,
     complete once it has any activity, a finished project has zero variance
     and its actual completion is its estimate.
     """
-    today = as_of_col = as_date(as_of)
     per_project = enriched.groupBy("project_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max("activity_date").alias("_last"),
     )
-    j = projects.join(per_project, "project_id", "left")
+    return timeline_columns(projects.join(per_project, "project_id", "left"), as_of)
+
+
+def timeline_columns(j: DataFrame, as_of, keep: tuple = ()) -> DataFrame:
+    """Timeline columns from project rows carrying ``_n`` (activity count) and
+    ``_last`` (latest activity time). ``as_of`` is a date or a date column;
+    ``keep`` names columns of ``j`` to put in front."""
+    today = as_date(as_of)
     done = F.coalesce(F.col("project_status") == "Completed", F.lit(False))
     start, est = F.col("start_date"), F.col("estimated_completion")
     n = F.coalesce(F.col("_n"), F.lit(0))
     left_days = days_between(today, est)
     est_days = days_between(start, est)
     return j.select(
+        *keep,
         "project_id", "project_name", "project_type", "project_status",
         "start_date", "estimated_completion",
         F.when(done, est).alias("actual_completion_date"),
-        F.when(done, est_days).otherwise(days_between(start, as_of_col)).alias("project_duration_days"),
+        F.when(done, est_days).otherwise(days_between(start, today)).alias("project_duration_days"),
         est_days.alias("estimated_duration_days"),
         F.when(done, F.when(start.isNotNull() & est.isNotNull(), F.lit(0).cast("bigint")))
          .otherwise(left_days).alias("timeline_variance_days"),
@@ -183,7 +190,7 @@ def project_timeline_analysis(projects: DataFrame, enriched: DataFrame,
         n.cast("bigint").alias("activities_completed"),
         n.cast("bigint").alias("total_activities"),
         F.when(n > 0, F.lit(100)).otherwise(F.lit(0)).cast(WHOLE).alias("completion_percentage"),
-        ratio(n, days_between(start, as_of_col), 1).alias("avg_activities_per_day"),
+        ratio(n, days_between(start, today), 1).alias("avg_activities_per_day"),
         F.to_date("_last").alias("last_activity_date"),
         "location", "client_name",
     )

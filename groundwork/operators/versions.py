@@ -39,36 +39,48 @@ def conform(raw: DataFrame, table: str) -> DataFrame:
     return raw.select(*cols)
 
 
-def version_order(df: DataFrame, key: str, ts: str = "updated_at") -> Column:
+def _keys(key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def version_order(df: DataFrame, key, ts: str = "updated_at") -> Column:
     """A struct whose ascending order is the version order (newest first)."""
+    keys = _keys(key)
     parts = [F.col(ts).isNull().alias("_ts_null"),
              (-F.timestamp_diff("MICROSECOND", _epoch(), F.col(ts))).alias("_ts_neg")]
-    for i, name in enumerate(c for c in df.columns if c not in (key, ts)):
+    for i, name in enumerate(c for c in df.columns if c not in keys and c != ts):
         parts.append(F.col(name).isNull().alias(f"_n{i}"))
         parts.append(F.col(name).alias(f"_v{i}"))
     return F.struct(*parts)
 
 
-def version_sort_columns(df: DataFrame, key: str, ts: str = "updated_at") -> list[Column]:
+def version_sort_columns(df: DataFrame, key, ts: str = "updated_at") -> list[Column]:
     """Sort expressions equivalent to :func:`version_order`, for windows."""
+    keys = _keys(key)
     cols = [F.col(ts).desc_nulls_last()]
-    cols += [F.col(c).asc_nulls_last() for c in df.columns if c not in (key, ts)]
+    cols += [F.col(c).asc_nulls_last() for c in df.columns if c not in keys and c != ts]
     return cols
 
 
-def dedup_latest(df: DataFrame, key: str, ts: str = "updated_at") -> DataFrame:
-    """Keep the newest version of each non-NULL key; keep NULL-key rows unchanged.
+def dedup_latest(df: DataFrame, key, ts: str = "updated_at") -> DataFrame:
+    """Keep the newest version of each key; keep rows with a NULL key unchanged.
 
-    NULL-key rows are grouped by their full content and re-expanded by their
-    count, so repeats survive while the whole dedup stays one aggregate.
+    ``key`` is a column name or a list of them. NULL-key rows are grouped by
+    their full content and re-expanded by their count, so repeats survive
+    while the whole dedup stays one aggregate.
     """
+    keys = _keys(key)
     columns = df.columns
     payload = F.struct(*[F.col(c) for c in columns])
-    null_row = F.when(F.col(key).isNull(), payload)
-    grouped = (df.groupBy(F.col(key).alias("_key"), null_row.alias("_null_row"))
-                 .agg(F.min(F.struct(version_order(df, key, ts).alias("o"), payload.alias("p"))).alias("_m"),
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    null_row = F.when(any_null, payload)
+    grouped = (df.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+                          null_row.alias("_null_row"))
+                 .agg(F.min(F.struct(version_order(df, keys, ts).alias("o"), payload.alias("p"))).alias("_m"),
                       F.count(F.lit(1)).alias("_n")))
-    copies = F.when(F.col("_key").isNull(), F.col("_n")).otherwise(F.lit(1))
+    copies = F.when(F.col("_null_row").isNotNull(), F.col("_n")).otherwise(F.lit(1))
     out = grouped.select(F.explode(F.array_repeat(F.col("_m.p"), copies.cast("int"))).alias("r"))
     return out.select(*[F.col("r")[c].alias(c) for c in columns])
 
