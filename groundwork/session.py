@@ -71,3 +71,35 @@ def fresh_subdir(spark: SparkSession, name: str) -> str:
         return f"{base}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable in executors' Python workers.
+
+    The equivalent of ``spark-submit --py-files``: the package folder is zipped
+    into the shared folder once per Spark context and added to it. Jobs whose
+    tasks run Python (``mapInPandas``, ``applyInPandas``) call this first.
+    """
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    name = package.__name__.split(".")[0]
+    key = (id(spark.sparkContext), name)
+    if key in _SHIPPED:
+        return
+    top = root
+    while os.path.basename(top) != name:
+        top = os.path.dirname(top)
+    target_dir = tempfile.mkdtemp(prefix="pyfiles-")
+    archive = os.path.join(target_dir, f"{name}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, names in os.walk(top):
+            for n in names:
+                if n.endswith(".py") or n.endswith(".sql"):
+                    full = os.path.join(folder, n)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(top)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
