@@ -25,9 +25,10 @@ def _epoch():
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def conform(raw: DataFrame, table: str) -> DataFrame:
+def conform(raw: DataFrame, table: str, extra: list[str] | tuple = ()) -> DataFrame:
     """Raw landing rows -> stored rows: drop provenance, rename ``update_at``,
-    round amounts half away from zero, cast to the declared types."""
+    round amounts half away from zero, cast to the declared types. Columns in
+    ``extra`` are carried along after the stored ones."""
     schema = STORED[table]
     cols = []
     for field in schema.fields:
@@ -36,7 +37,7 @@ def conform(raw: DataFrame, table: str) -> DataFrame:
         if field.name in AMOUNTS[table]:
             c = whole(c)
         cols.append(c.cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    return raw.select(*cols, *extra)
 
 
 def _keys(key) -> list[str]:
@@ -62,29 +63,52 @@ def version_sort_columns(df: DataFrame, key, ts: str = "updated_at") -> list[Col
     return cols
 
 
-def dedup_latest(df: DataFrame, key, ts: str = "updated_at") -> DataFrame:
-    """Keep the newest version of each key; keep rows with a NULL key unchanged.
+def dedup_groups(df: DataFrame, key, ts: str = "updated_at") -> DataFrame:
+    """First phase of dedup: one row per key with the best version and a row count.
 
-    ``key`` is a column name or a list of them. NULL-key rows are grouped by
-    their full content and re-expanded by their count, so repeats survive
-    while the whole dedup stays one aggregate.
+    Rows with a NULL key form one group per distinct content, so their
+    repeats are counted rather than collapsed. Works on batch and streaming
+    DataFrames (as a stateful streaming aggregation).
     """
     keys = _keys(key)
-    columns = df.columns
-    payload = F.struct(*[F.col(c) for c in columns])
+    payload = F.struct(*[F.col(c) for c in df.columns])
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    null_row = F.when(any_null, payload)
-    grouped = (df.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
-                          null_row.alias("_null_row"))
-                 .agg(F.min(F.struct(version_order(df, keys, ts).alias("o"), payload.alias("p"))).alias("_m"),
-                      F.count(F.lit(1)).alias("_n")))
+    return (df.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+                       F.when(any_null, payload).alias("_null_row"))
+              .agg(F.min(F.struct(version_order(df, keys, ts).alias("o"), payload.alias("p"))).alias("_m"),
+                   F.count(F.lit(1)).alias("_n")))
+
+
+def merge_groups(groups: DataFrame, cumulative_counts: bool = False) -> DataFrame:
+    """Combine dedup groups computed over several batches.
+
+    Counts add up across independent batches; with ``cumulative_counts`` each
+    row already carries the running count (as emitted by a streaming
+    aggregation), so the largest is kept.
+    """
+    keys = [c for c in groups.columns if c.startswith("_key")] + ["_null_row"]
+    count = F.max("_n") if cumulative_counts else F.sum("_n")
+    return groups.groupBy(*keys).agg(F.min("_m").alias("_m"), count.alias("_n"))
+
+
+def expand_groups(groups: DataFrame, columns: list[str]) -> DataFrame:
+    """Second phase of dedup: the best row per key; NULL-key rows repeated by their count."""
     copies = F.when(F.col("_null_row").isNotNull(), F.col("_n")).otherwise(F.lit(1))
-    out = grouped.select(F.explode(F.array_repeat(F.col("_m.p"), copies.cast("int"))).alias("r"))
+    out = groups.select(F.explode(F.array_repeat(F.col("_m.p"), copies.cast("int"))).alias("r"))
     return out.select(*[F.col("r")[c].alias(c) for c in columns])
 
 
+def dedup_latest(df: DataFrame, key, ts: str = "updated_at") -> DataFrame:
+    """Keep the newest version of each key; keep rows with a NULL key unchanged.
+
+    ``key`` is a column name or a list of them. The whole dedup is one
+    aggregate (see :func:`dedup_groups`) followed by a projection.
+    """
+    return expand_groups(dedup_groups(df, key, ts), df.columns)
+
+
 def dedup_table(raw: DataFrame, table: str) -> DataFrame:
     """Conform raw rows of a base table and keep the latest version per key."""
     return dedup_latest(conform(raw, table), KEYS[table])
