@@ -113,3 +113,29 @@ def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         e, marts.project_cost_analysis(base["projects"], e),
         marts.contractor_performance(base["contractors"], e, base["projects"]),
         marts.material_usage_analysis(base["materials"], e))
+
+
+def dashboard_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Recompute every dashboard panel for ``as_of`` in one run.
+
+    The wide fact and the four analytics tables are computed once and written
+    to a fresh folder under the shared folder (cutting the lineage); every
+    panel then reads those tables and is written beside them. Returns the
+    panel names with their row counts.
+    """
+    from groundwork.plans.pipeline import refresh_dashboard
+    from groundwork.session import fresh_subdir
+    out = fresh_subdir(spark, "dashboard")
+    base = base_tables(spark, root)
+    enriched_from_base(base).write.parquet(f"{out}/enriched_activities")
+    e = spark.read.parquet(f"{out}/enriched_activities")
+    tables = {"enriched_activities": e}
+    for name, df in {
+        "project_cost_analysis": marts.project_cost_analysis(base["projects"], e),
+        "contractor_performance": marts.contractor_performance(base["contractors"], e, base["projects"]),
+        "material_usage_analysis": marts.material_usage_analysis(base["materials"], e),
+        "project_timeline_analysis": marts.project_timeline_analysis(base["projects"], e, as_of),
+    }.items():
+        df.write.parquet(f"{out}/{name}")
+        tables[name] = spark.read.parquet(f"{out}/{name}")
+    return refresh_dashboard(spark, tables, f"{out}/panels", as_of)

@@ -63,6 +63,35 @@ def append_new_files(spark: SparkSession, folder: str, table: str, target: str,
                .trigger(availableNow=True).start(target))
 
 
+def append_new_landing_batches(spark: SparkSession, folder: str, table: str, raw_root: str,
+                               stats_root: str, run_label: str, checkpoint: str,
+                               archive_dir: str | None = None, subfolders: str = "") -> None:
+    """Append newly landed files of ``table`` to the raw table ``raw_root``.
+
+    Rows keep their landing form plus ``source_file`` (path relative to
+    ``folder``). Each micro-batch overwrites its own partition
+    ``load=s<batch id>``, so a batch replayed after a failure replaces itself,
+    and records its row and file counts, tagged with ``run_label``, under
+    ``stats_root``. Only files whose name contains the table name are read.
+    """
+    stream = landing_stream(spark, folder, table, archive_dir, files_glob=f"*{table}*.csv",
+                            subfolders=subfolders)
+    cols = [f.name for f in landing_schema(table).fields]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        label = f"s{batch_id:09d}"
+        target = f"{raw_root}/load={label}"
+        batch.write.mode("overwrite").parquet(target)
+        written = batch.sparkSession.read.parquet(target)
+        stats = written.agg(F.count(F.lit(1)).alias("rows_loaded"),
+                            F.count_distinct("source_file").alias("files_loaded"))
+        stats.select(F.lit(run_label).alias("run_label"), "rows_loaded", "files_loaded").write.mode(
+            "overwrite").parquet(f"{stats_root}/load={label}")
+
+    _run(stream.select(*cols, "source_file").writeStream.foreachBatch(write)
+               .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 def _batch_writer(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
