@@ -45,10 +45,15 @@ def _keys(key) -> list[str]:
 
 
 def version_order(df: DataFrame, key, ts: str = "updated_at") -> Column:
-    """A struct whose ascending order is the version order (newest first)."""
+    """A struct whose ascending order is the version order (newest first).
+
+    It also carries every non-key value (``_t`` is the timestamp, ``_v<i>`` the
+    other columns), so the winning row can be rebuilt from it.
+    """
     keys = _keys(key)
-    parts = [F.col(ts).isNull().alias("_ts_null"),
-             (-F.timestamp_diff("MICROSECOND", _epoch(), F.col(ts))).alias("_ts_neg")]
+    parts = [F.col(ts).isNull().alias("_tn"),
+             (-F.timestamp_diff("MICROSECOND", _epoch(), F.col(ts))).alias("_tv"),
+             F.col(ts).alias("_t")]
     for i, name in enumerate(c for c in df.columns if c not in keys and c != ts):
         parts.append(F.col(name).isNull().alias(f"_n{i}"))
         parts.append(F.col(name).alias(f"_v{i}"))
@@ -71,14 +76,13 @@ def dedup_groups(df: DataFrame, key, ts: str = "updated_at") -> DataFrame:
     DataFrames (as a stateful streaming aggregation).
     """
     keys = _keys(key)
-    payload = F.struct(*[F.col(c) for c in df.columns])
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
+    null_row = F.when(any_null, F.struct(*[F.col(c) for c in df.columns]))
     return (df.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
-                       F.when(any_null, payload).alias("_null_row"))
-              .agg(F.min(F.struct(version_order(df, keys, ts).alias("o"), payload.alias("p"))).alias("_m"),
-                   F.count(F.lit(1)).alias("_n")))
+                       null_row.alias("_null_row"))
+              .agg(F.min(version_order(df, keys, ts)).alias("_m"), F.count(F.lit(1)).alias("_n")))
 
 
 def merge_groups(groups: DataFrame, cumulative_counts: bool = False) -> DataFrame:
@@ -93,11 +97,20 @@ def merge_groups(groups: DataFrame, cumulative_counts: bool = False) -> DataFram
     return groups.groupBy(*keys).agg(F.min("_m").alias("_m"), count.alias("_n"))
 
 
-def expand_groups(groups: DataFrame, columns: list[str]) -> DataFrame:
+def expand_groups(groups: DataFrame, columns: list[str], key, ts: str = "updated_at") -> DataFrame:
     """Second phase of dedup: the best row per key; NULL-key rows repeated by their count."""
-    copies = F.when(F.col("_null_row").isNotNull(), F.col("_n")).otherwise(F.lit(1))
-    out = groups.select(F.explode(F.array_repeat(F.col("_m.p"), copies.cast("int"))).alias("r"))
-    return out.select(*[F.col("r")[c].alias(c) for c in columns])
+    keys = _keys(key)
+    others = [c for c in columns if c not in keys and c != ts]
+    values = []
+    for c in columns:
+        if c in keys:
+            values.append(F.col(f"_key{keys.index(c)}").alias(c))
+        elif c == ts:
+            values.append(F.col("_m._t").alias(c))
+        else:
+            values.append(F.col(f"_m._v{others.index(c)}").alias(c))
+    copies = F.when(F.col("_null_row").isNotNull(), F.col("_n")).otherwise(F.lit(1)).cast("int")
+    return groups.select(*values, F.explode(F.sequence(F.lit(1), copies)).alias("_i")).drop("_i")
 
 
 def dedup_latest(df: DataFrame, key, ts: str = "updated_at") -> DataFrame:
@@ -106,7 +119,7 @@ def dedup_latest(df: DataFrame, key, ts: str = "updated_at") -> DataFrame:
     ``key`` is a column name or a list of them. The whole dedup is one
     aggregate (see :func:`dedup_groups`) followed by a projection.
     """
-    return expand_groups(dedup_groups(df, key, ts), df.columns)
+    return expand_groups(dedup_groups(df, key, ts), df.columns, key, ts)
 
 
 def dedup_table(raw: DataFrame, table: str) -> DataFrame:

@@ -118,10 +118,11 @@ def dedup_stream(spark: SparkSession, folder: str, table: str, target: str, chec
     run_update_stream(dedup_groups(stored, KEYS[table]), target, checkpoint)
 
 
-def read_dedup_result(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
+def read_dedup_result(spark: SparkSession, target: str, table: str) -> DataFrame:
     """The current deduplicated table from the changes written by :func:`dedup_stream`."""
+    from groundwork.schemas import stored_columns
     return expand_groups(merge_groups(spark.read.parquet(target).drop("_batch", "batch"),
-                                      cumulative_counts=True), columns)
+                                      cumulative_counts=True), stored_columns(table), KEYS[table])
 
 
 def daily_totals_stream(spark: SparkSession, folder: str, target: str, checkpoint: str) -> None:
