@@ -1,0 +1,49 @@
+"""Joins that stay balanced when one key holds a large share of the fact.
+
+A shuffle join sends every row of a key to one task, so a project holding a
+third of all activities would make one task do a third of the join. Salting
+spreads such a key: its fact rows get a salt ``0 .. buckets-1`` from a hash of
+a row-unique column, its single dimension row is copied once per salt, and the
+join runs on ``(key, salt)``. Other keys keep salt 0, so the fact is neither
+split nor copied.
+
+Hot keys are found by a map-side-combined count over one column. A key is
+hot only if it holds at least ``fraction`` of the rows, so there are at most
+``1 / fraction`` of them: that list, and the dimension rows copied for it, have
+a size bound by construction and may be broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key holding at least this share of the rows is spread over SALT_BUCKETS tasks.
+HOT_KEY_FRACTION = 0.001
+SALT_BUCKETS = 32
+
+
+def hot_keys(rows: DataFrame, key: str, fraction: float = HOT_KEY_FRACTION) -> DataFrame:
+    """Values of ``key`` holding at least ``fraction`` of ``rows``: at most ``1 / fraction``."""
+    values = rows.select(key)
+    total = values.select(F.count(F.lit(1))).scalar()
+    counts = values.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") >= total * F.lit(fraction)).select(key)
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: DataFrame, salt_from: str,
+                how: str = "inner", buckets: int = SALT_BUCKETS) -> DataFrame:
+    """``fact.join(dim, key, how)`` with the keys in ``hot`` spread over ``buckets``.
+
+    ``dim`` must hold each key at most once; ``salt_from`` names a fact column
+    that varies within a key (a row id). ``hot`` is broadcast: its size is
+    bounded by :func:`hot_keys`.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    flags = F.broadcast(hot.select(key, F.lit(True).alias("_hot")).distinct())
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(salt_from)), F.lit(buckets))).otherwise(F.lit(0))
+    f = fact.join(flags, key, "left").withColumn("_salt", salt.cast("int")).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    d = dim.join(flags, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return f.join(d, [key, "_salt"], how).drop("_salt")

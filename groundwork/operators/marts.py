@@ -18,19 +18,25 @@ from pyspark.sql import functions as F
 
 from groundwork.functions.dates import as_date, days_between
 from groundwork.functions.numeric import mean, ratio, to_whole
+from groundwork.operators.joins import hot_keys, salted_join
 from groundwork.schemas import ENRICHED, WHOLE
 
 LABOR_RATE = 50  # currency units per hour worked
 
 
 def enrich_activities(activities: DataFrame, projects: DataFrame, contractors: DataFrame,
-                      materials: DataFrame, labor_rate: int = LABOR_RATE) -> DataFrame:
+                      materials: DataFrame, labor_rate: int = LABOR_RATE,
+                      hot: dict[str, DataFrame] | None = None) -> DataFrame:
     """Wide fact: every activity with its project, contractor and current material price.
 
     Inputs are deduplicated base rows with non-NULL keys. Inner joins drop
-    activities whose foreign key is NULL or unknown. The join strategy is left
-    to adaptive execution, which broadcasts a dimension only after measuring it
-    and splits skewed partitions of the activity side.
+    activities whose foreign key is NULL or unknown. Projects and contractors
+    that hold a large share of the activities are spread over several tasks
+    by salting (see :mod:`groundwork.operators.joins`); the material catalogue
+    and the join strategy otherwise are left to adaptive execution, which
+    broadcasts a dimension only after measuring it. ``hot`` maps
+    ``project_id`` and ``contractor_id`` to their hot keys; when absent they
+    are counted from ``activities`` (cheap when it is a stored table).
     """
     a = activities.select("activity_id", "project_id", "contractor_id", "material_id",
                           "activity_type", "quantity", "activity_date", "hours_worked", "cost")
@@ -39,7 +45,11 @@ def enrich_activities(activities: DataFrame, projects: DataFrame, contractors: D
                         F.col("location").alias("project_location"), "client_name", "architect")
     c = contractors.select("contractor_id", "contractor_name", "contractor_type")
     m = materials.select("material_id", "material_name", "material_category", "unit_price", "unit")
-    joined = a.join(p, "project_id").join(c, "contractor_id").join(m, "material_id")
+    if hot is None:
+        hot = {k: hot_keys(activities, k) for k in ("project_id", "contractor_id")}
+    joined = salted_join(a, p, "project_id", hot["project_id"], "activity_id")
+    joined = salted_join(joined, c, "contractor_id", hot["contractor_id"], "activity_id")
+    joined = joined.join(m, "material_id")
     return joined.select(
         "activity_id", "project_id", "project_name", "project_type", "project_status",
         "contractor_id", "contractor_name", "contractor_type",

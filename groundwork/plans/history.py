@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from groundwork.operators import history
 from groundwork.operators.backfill import timeline_month_end_backfill as _backfill
 from groundwork.operators.versions import conform
-from groundwork.plans.base import base_tables, enriched_from_base, raw
+from groundwork.plans.base import enriched, raw
 from groundwork.schemas import BASE_TABLES
 
 # Month ends covered by the timeline backfill.
@@ -32,7 +32,7 @@ def material_price_history(spark: SparkSession, root: str) -> DataFrame:
 
 def material_cost_at_activity_price(spark: SparkSession, root: str) -> DataFrame:
     periods = history.price_periods(conform(raw(spark, root, "materials"), "materials"))
-    return history.price_at_activity_date(enriched_from_base(base_tables(spark, root)), periods)
+    return history.price_at_activity_date(enriched(spark, root), periods)
 
 
 def timeline_month_end_backfill(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from groundwork.operators import quality
 from groundwork.operators.marts import enrich_activities
 from groundwork.operators.versions import dedup_table
-from groundwork.plans.base import DEFAULT_AS_OF, base_tables, raw
+from groundwork.plans.base import DEFAULT_AS_OF, base_tables, hot_foreign_keys, raw
 from groundwork.schemas import BASE_TABLES, KEYS
 from groundwork.sources.tables import read_table
 
@@ -72,7 +72,8 @@ def key_gate_report(spark: SparkSession, root: str) -> DataFrame:
         part = quality.check(stored[t], t, quality.key_rules(KEYS[t]))
         out = part if out is None else out.unionByName(part)
     base = {t: df.where(df[KEYS[t]].isNotNull()) for t, df in stored.items()}
-    e = enrich_activities(base["activities"], base["projects"], base["contractors"], base["materials"])
+    e = enrich_activities(base["activities"], base["projects"], base["contractors"], base["materials"],
+                          hot=hot_foreign_keys(spark, root))
     return out.unionByName(quality.check(e, "enriched_activities", quality.key_rules("activity_id")))
 
 
