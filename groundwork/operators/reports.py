@@ -238,3 +238,41 @@ def late_activity_report(activities: DataFrame, late_hours: int = 72) -> DataFra
         F.count_if(F.col("activity_date") > F.col("updated_at")).cast("bigint").alias("future_rows"),
         F.max(lag_days).cast("bigint").alias("max_lag_days"))
 
+
+
+def contractor_monthly_workload(enriched: DataFrame) -> DataFrame:
+    """Activities, hours, labour cost and reported cost per contractor and month.
+
+    One map-side-combined aggregate; rows without an activity date are left
+    out. Sums ignore NULLs and are 0 over nothing.
+    """
+    return (enriched.where(F.col("activity_date").isNotNull())
+                    .groupBy("contractor_id",
+                             F.trunc(day_of("activity_date"), "month").alias("activity_month"))
+                    .agg(F.first("contractor_name", ignorenulls=True).alias("contractor_name"),
+                         F.count(F.lit(1)).cast("bigint").alias("activities"),
+                         F.coalesce(F.sum("hours_worked"), F.lit(0)).cast("bigint").alias("hours_worked"),
+                         _sum0("labor_cost").alias("labor_cost"),
+                         _sum0("cost").alias("total_cost")))
+
+
+def project_budget_burn(enriched: DataFrame, projects: DataFrame) -> DataFrame:
+    """Monthly and cumulative reported cost of every project against its budget.
+
+    The fact is first reduced to one row per project and month (map-side
+    combined, so a very active project costs one row per month); the running
+    total is then a window over at most a few dozen months per project.
+    ``cumulative_utilization_percentage`` is cumulative cost over budget times
+    100, exact and rounded half away from zero, 0 without a positive budget.
+    """
+    from groundwork.functions.numeric import ratio
+    monthly = (enriched.where(F.col("activity_date").isNotNull())
+                       .groupBy("project_id", F.trunc(day_of("activity_date"), "month").alias("activity_month"))
+                       .agg(_sum0("cost").alias("month_cost")))
+    w = (Window.partitionBy("project_id").orderBy("activity_month")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    burn = monthly.withColumn("cumulative_cost", F.sum("month_cost").over(w).cast(WHOLE))
+    j = burn.join(projects.select("project_id", "budget"), "project_id")
+    return j.select("project_id", "activity_month", "month_cost", "cumulative_cost",
+                    F.col("budget").alias("project_budget"),
+                    ratio("cumulative_cost", "budget", 100).alias("cumulative_utilization_percentage"))

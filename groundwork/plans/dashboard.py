@@ -139,3 +139,12 @@ def dashboard_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
         df.write.parquet(f"{out}/{name}")
         tables[name] = spark.read.parquet(f"{out}/{name}")
     return refresh_dashboard(spark, tables, f"{out}/panels", as_of)
+
+
+def contractor_monthly_workload(spark: SparkSession, root: str) -> DataFrame:
+    return reports.contractor_monthly_workload(_enriched(spark, root))
+
+
+def project_budget_burn(spark: SparkSession, root: str) -> DataFrame:
+    base = base_tables(spark, root)
+    return reports.project_budget_burn(enriched_from_base(base, hot_foreign_keys(spark, root)), base["projects"])
