@@ -37,3 +37,16 @@ def month_start(d) -> Column:
 
 def year_start(d) -> Column:
     return F.trunc(_col(d), "year")
+
+
+def ntz_micros(c) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp without time zone.
+
+    Built from the calendar fields, so no session time zone (and no daylight
+    saving shift) is involved.
+    """
+    c = _col(c)
+    return (F.unix_date(F.to_date(c)).cast("long") * F.lit(86_400_000_000)
+            + F.hour(c).cast("long") * F.lit(3_600_000_000)
+            + F.minute(c).cast("long") * F.lit(60_000_000)
+            + (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long"))

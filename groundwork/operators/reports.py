@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundwork.functions.dates import as_date, day_of
+from groundwork.functions.dates import as_date, day_of, ntz_micros
 from groundwork.functions.numeric import to_whole
 from groundwork.functions.text import currency_label
 from groundwork.schemas import WHOLE
@@ -230,7 +230,7 @@ def late_activity_report(activities: DataFrame, late_hours: int = 72) -> DataFra
     """Per monthly batch: versions dated well before their batch, or after it."""
     rows = activities.where(F.col("activity_id").isNotNull() & F.col("updated_at").isNotNull()
                             & F.col("activity_date").isNotNull())
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("activity_date"), F.col("updated_at"))
+    lag_us = ntz_micros("updated_at") - ntz_micros("activity_date")
     lag_days = F.floor(lag_us / F.lit(86_400_000_000))
     return rows.groupBy(F.trunc(day_of("updated_at"), "month").alias("batch_month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("activity_rows"),

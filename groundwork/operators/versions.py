@@ -17,14 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from groundwork.functions.dates import ntz_micros
 from groundwork.functions.numeric import whole
 from groundwork.schemas import AMOUNTS, KEYS, STORED
 
 
-def _epoch():
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def conform(raw: DataFrame, table: str, extra: list[str] | tuple = ()) -> DataFrame:
     """Raw landing rows -> stored rows: drop provenance, rename ``update_at``,
     round amounts half away from zero, cast to the declared types. Columns in
@@ -52,7 +49,7 @@ def version_order(df: DataFrame, key, ts: str = "updated_at") -> Column:
     """
     keys = _keys(key)
     parts = [F.col(ts).isNull().alias("_tn"),
-             (-F.timestamp_diff("MICROSECOND", _epoch(), F.col(ts))).alias("_tv"),
+             (-ntz_micros(F.col(ts))).alias("_tv"),
              F.col(ts).alias("_t")]
     for i, name in enumerate(c for c in df.columns if c not in keys and c != ts):
         parts.append(F.col(name).isNull().alias(f"_n{i}"))

@@ -50,17 +50,6 @@ def enriched(spark: SparkSession, root: str, before: dt.datetime | None = None)
     return enriched_from_base(base_tables(spark, root, before), hot_foreign_keys(spark, root, before))
 
 
-def all_marts(base: dict[str, DataFrame], enriched: DataFrame, as_of) -> dict[str, DataFrame]:
-    """The four analytics tables over one wide fact."""
-    return {
-        "project_cost_analysis": marts.project_cost_analysis(base["projects"], enriched),
-        "contractor_performance": marts.contractor_performance(base["contractors"], enriched,
-                                                               base["projects"]),
-        "material_usage_analysis": marts.material_usage_analysis(base["materials"], enriched),
-        "project_timeline_analysis": marts.project_timeline_analysis(base["projects"], enriched, as_of),
-    }
-
-
 # -- deduplicated base tables -------------------------------------------------
 
 def dedup_latest_activities(spark: SparkSession, root: str) -> DataFrame:

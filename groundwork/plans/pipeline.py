@@ -46,10 +46,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def ensure_table(spark: SparkSession, path: str, schema) -> None:
-    """Create an empty Parquet table with ``schema`` at ``path`` if none is there."""
-    if not _exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+def ensure_published(spark: SparkSession, warehouse: str, tables: dict) -> None:
+    """Create each table that has no published version yet, empty, with its
+    declared schema (``CREATE TABLE IF NOT EXISTS``)."""
+    missing = {t: schema for t, schema in tables.items() if current_version(spark, warehouse, t) is None}
+    if missing:
+        run_id = _run_id()
+        entries = [(t, write_version(spark.createDataFrame([], schema), warehouse, t, run_id))
+                   for t, schema in missing.items()]
+        publish(spark, warehouse, entries, run_id)
 
 
 def _log_path(warehouse: str) -> str:
@@ -150,6 +155,7 @@ def gate_and_publish_base(spark: SparkSession, warehouse: str, run_id: str | Non
 
 def load_base_tables(spark: SparkSession, landing_root: str, warehouse: str) -> DataFrame:
     """Load all landed files, append, keep the latest version per key, gate and publish."""
+    ensure_published(spark, warehouse, {t: STORED[t] for t in BASE_TABLES})
     load_landed_files(spark, landing_root, warehouse)
     return gate_and_publish_base(spark, warehouse)
 
@@ -172,6 +178,8 @@ def refresh_analytics(spark: SparkSession, warehouse: str, as_of) -> DataFrame:
     fact's key gate fails nothing is published. Returns table_name and the
     row count of each target after the run.
     """
+    ensure_published(spark, warehouse, {"enriched_activities": ENRICHED}
+                     | {name: schema for name, (schema, _) in MARTS.items()})
     run_id = _run_id()
     base = published_base(spark, warehouse)
     fresh = marts.enrich_activities(base["activities"], base["projects"], base["contractors"],

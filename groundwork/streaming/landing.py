@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundwork.operators.versions import conform, dedup_groups, expand_groups, merge_groups
+from groundwork.functions.dates import ntz_micros
 from groundwork.schemas import KEYS, landing_schema
 from groundwork.sources.csv_files import CSV_READ_OPTIONS, relative_path
 
@@ -160,6 +161,6 @@ def late_file_alerts_stream(spark: SparkSession, folder: str, table: str, target
         "source_file", F.lit(table).alias("table_name"), batch_time.alias("batch_time"), "landed_at")
     late = files.where(F.col("landed_at") > F.col("batch_time") + F.expr(f"INTERVAL {max_delay_hours} HOURS"))
     alerts = late.withColumn("delay_minutes", F.floor(
-        F.timestamp_diff("SECOND", F.col("batch_time"), F.col("landed_at")) / 60).cast("bigint"))
+        (ntz_micros("landed_at") - ntz_micros("batch_time")) / 60_000_000).cast("bigint"))
     _run(alerts.writeStream.format("parquet").option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start(target))
