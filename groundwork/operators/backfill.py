@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundwork.operators.marts import timeline_columns
+from groundwork.operators.ordered import SLICE, sliced, with_next
 from groundwork.operators.versions import dedup_latest
 
 
@@ -38,9 +39,9 @@ def _current_intervals(stored: DataFrame, key: str) -> DataFrame:
     """One version per (key, time) with ``_from`` and ``_to`` (next version's time)."""
     rows = stored.where(F.col(key).isNotNull() & F.col("updated_at").isNotNull())
     versions = dedup_latest(rows, [key, "updated_at"])
-    w = Window.partitionBy(key).orderBy("updated_at")
-    return versions.withColumn("_from", F.col("updated_at")).withColumn(
-        "_to", F.lead("updated_at", 1).over(w))
+    s = with_next(sliced(versions, key, [F.col("updated_at").asc()]), key, "updated_at", [])
+    return (s.withColumn("_from", F.col("updated_at")).withColumn("_to", F.col("_next.updated_at"))
+             .drop("_next", SLICE))
 
 
 def _days_between(days: list[dt.date], start: Column, end: Column) -> Column:

@@ -1,16 +1,18 @@
 """Version histories: periods of a value, change audits and as-of lookups.
 
-All of these order the versions of one key by time. Keys have few versions
-(a record is re-sent a handful of times), so a window partitioned by the key
-is the natural plan; the versions are first reduced to one per
-(key, timestamp), an aggregate that combines on the map side.
+All of these order the versions of one key by time. The versions are first
+reduced to one per (key, timestamp), an aggregate that combines on the map
+side; the neighbouring versions then come from :mod:`groundwork.operators.ordered`,
+which spreads a key with very many versions over several tasks instead of
+sorting all of them in one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundwork.operators.ordered import SLICE, sliced, with_next, with_previous
 from groundwork.operators.versions import dedup_latest
 
 
@@ -26,13 +28,10 @@ def value_periods(versions: DataFrame, key: str, ts: str, value: str) -> DataFra
     Returns ``key, value, valid_from, valid_to``; the current period has a NULL
     ``valid_to``. Periods of a key do not overlap.
     """
-    w = Window.partitionBy(key).orderBy(ts)
-    starts = (versions.select(key, ts, value)
-                      .withColumn("_prev", F.lag(F.struct(F.col(value).alias("v")), 1).over(w))
-                      .where(F.col("_prev").isNull() | ~F.col("_prev.v").eqNullSafe(F.col(value))))
-    return starts.select(
-        key, value, F.col(ts).alias("valid_from"),
-        F.lead(ts, 1).over(w).alias("valid_to"))
+    s = with_previous(sliced(versions.select(key, ts, value), key, [F.col(ts).asc()]), key, ts, [value])
+    starts = s.where(F.col("_prev").isNull() | ~F.col(f"_prev.{value}").eqNullSafe(F.col(value)))
+    return with_next(starts.drop("_prev"), key, ts, []).select(
+        key, value, F.col(ts).alias("valid_from"), F.col(f"_next.{ts}").alias("valid_to"))
 
 
 def status_periods(projects: DataFrame) -> DataFrame:
@@ -54,10 +53,10 @@ def change_audit(activities: DataFrame) -> DataFrame:
     NULL); ``project_changed`` compares project ids NULL-safely.
     """
     versions = one_version_per_time(activities, "activity_id", "updated_at")
-    w = Window.partitionBy("activity_id").orderBy("updated_at")
-    prev = F.lag(F.struct("updated_at", "cost", "hours_worked", "quantity", "project_id"), 1).over(w)
-    with_prev = versions.select("activity_id", "updated_at", "cost", "hours_worked", "quantity",
-                                "project_id", prev.alias("_p"))
+    measures = ["cost", "hours_worked", "quantity", "project_id"]
+    s = sliced(versions.select("activity_id", "updated_at", *measures), "activity_id",
+               [F.col("updated_at").asc()])
+    with_prev = with_previous(s, "activity_id", "updated_at", measures, name="_p").drop(SLICE)
     return with_prev.where(F.col("_p").isNotNull()).select(
         "activity_id", "updated_at",
         F.col("_p.updated_at").alias("previous_updated_at"),

@@ -14,11 +14,12 @@ result does not depend on how the input is split into batches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundwork.functions.dates import ntz_micros
 from groundwork.functions.numeric import whole
+from groundwork.operators.ordered import sliced, with_weight_before
 from groundwork.schemas import AMOUNTS, KEYS, STORED
 
 
@@ -147,15 +148,16 @@ def surplus_versions(df: DataFrame, key: str, ts: str = "updated_at",
     """Rows that keep-latest dedup removes, with their rank among the key's versions.
 
     Exact repeats are first collapsed with their multiplicity (a map-side
-    combinable count), ranked per key over distinct versions, then expanded
-    back to consecutive ranks.
+    combinable count), ranked per key over distinct versions by the rows
+    before them (:func:`groundwork.operators.ordered.with_weight_before`,
+    which spreads a key with very many versions over several tasks), then
+    expanded back to consecutive ranks.
     """
     columns = df.columns
     distinct = (df.where(F.col(key).isNotNull())
                   .groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")))
-    w = Window.partitionBy(key).orderBy(*version_sort_columns(distinct.select(*columns), key, ts))
-    ranked = distinct.withColumn("_before", F.coalesce(F.sum("_n").over(
-        w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    order = version_sort_columns(distinct.select(*columns), key, ts)
+    ranked = with_weight_before(sliced(distinct, key, order), key, order, "_n")
     expanded = ranked.withColumn(
         rank_col, F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_n"))))
     return expanded.where(F.col(rank_col) > 1).select(*columns, F.col(rank_col).cast("bigint"))
