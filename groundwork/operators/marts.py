@@ -133,11 +133,12 @@ def contractor_performance(contractors: DataFrame, enriched: DataFrame,
 def material_usage_analysis(materials: DataFrame, enriched: DataFrame) -> DataFrame:
     """Consumption per material and its share of all activities.
 
-    The share's denominator is the fact's row count, a scalar subquery that
-    Spark evaluates once. The most frequent activity type is the statistical
-    mode, ties going to the lowest value.
+    The share's denominator is the fact's row count, the sum of the
+    per-material counts (every fact row has a material), taken as a scalar
+    subquery over the small per-material result instead of a second pass over
+    the fact. The most frequent activity type is the statistical mode, ties
+    going to the lowest value.
     """
-    total = enriched.select(F.count(F.lit(1))).scalar()
     per_material = enriched.groupBy("material_id").agg(
         F.sum("quantity").alias("total_quantity_used"),
         F.count("quantity").alias("_qty_n"),
@@ -146,6 +147,7 @@ def material_usage_analysis(materials: DataFrame, enriched: DataFrame) -> DataFr
         F.count(F.lit(1)).alias("_n"),
         F.mode("activity_type", deterministic=True).alias("most_used_in_activity_type"),
     )
+    total = per_material.select(F.coalesce(F.sum("_n"), F.lit(0))).scalar()
     j = materials.join(per_material, "material_id", "left")
     zero = F.lit(0)
     return j.select(

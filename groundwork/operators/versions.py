@@ -95,9 +95,8 @@ def merge_groups(groups: DataFrame, cumulative_counts: bool = False) -> DataFram
     return groups.groupBy(*keys).agg(F.min("_m").alias("_m"), count.alias("_n"))
 
 
-def expand_groups(groups: DataFrame, columns: list[str], key, ts: str = "updated_at") -> DataFrame:
-    """Second phase of dedup: the best row per key; NULL-key rows repeated by their count."""
-    keys = _keys(key)
+def _best_values(best, columns: list[str], keys: list[str], ts: str) -> list[Column]:
+    """Columns of the winning version from ``_key<i>`` and the order struct ``_m``."""
     others = [c for c in columns if c not in keys and c != ts]
     values = []
     for c in columns:
@@ -107,6 +106,12 @@ def expand_groups(groups: DataFrame, columns: list[str], key, ts: str = "updated
             values.append(F.col("_m._t").alias(c))
         else:
             values.append(F.col(f"_m._v{others.index(c)}").alias(c))
+    return values
+
+
+def expand_groups(groups: DataFrame, columns: list[str], key, ts: str = "updated_at") -> DataFrame:
+    """Second phase of dedup: the best row per key; NULL-key rows repeated by their count."""
+    values = _best_values(groups, columns, _keys(key), ts)
     copies = F.when(F.col("_null_row").isNotNull(), F.col("_n")).otherwise(F.lit(1)).cast("int")
     return groups.select(*values, F.explode(F.sequence(F.lit(1), copies)).alias("_i")).drop("_i")
 
@@ -114,10 +119,18 @@ def expand_groups(groups: DataFrame, columns: list[str], key, ts: str = "updated
 def dedup_latest(df: DataFrame, key, ts: str = "updated_at") -> DataFrame:
     """Keep the newest version of each key; keep rows with a NULL key unchanged.
 
-    ``key`` is a column name or a list of them. The whole dedup is one
-    aggregate (see :func:`dedup_groups`) followed by a projection.
+    ``key`` is a column name or a list of them. Rows with a NULL key bypass
+    the aggregate (a pushed-down ``IS NULL`` scan); the others go through one
+    aggregate grouped by the key alone, ``min`` over :func:`version_order`.
     """
-    return expand_groups(dedup_groups(df, key, ts), df.columns, key, ts)
+    keys = _keys(key)
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    best = (df.where(~any_null)
+              .groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
+              .agg(F.min(version_order(df, keys, ts)).alias("_m")))
+    return best.select(*_best_values(best, df.columns, keys, ts)).unionByName(df.where(any_null))
 
 
 def dedup_table(raw: DataFrame, table: str) -> DataFrame:
