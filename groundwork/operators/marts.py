@@ -206,3 +206,37 @@ def timeline_columns(j: DataFrame, as_of, keep: tuple = ()) -> DataFrame:
         F.to_date("_last").alias("last_activity_date"),
         "location", "client_name",
     )
+
+
+def project_cost_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per project, how its cost analysis moved between two states of the data.
+
+    ``before`` and ``after`` are :func:`project_cost_analysis` results. A
+    full outer join on the project keeps projects present in only one state
+    (new ones have no ``before`` row). Costs missing in a state count as 0
+    in the change; counts of a missing project are 0.
+    """
+    b = before.select("project_id",
+                      F.col("project_status").alias("status_before"),
+                      F.col("total_activities").alias("_n_before"),
+                      F.col("total_cost").alias("total_cost_before"),
+                      F.col("budget_utilization_percentage").alias("utilization_before"))
+    a = after.select("project_id", "project_name",
+                     F.col("project_status").alias("status_after"),
+                     F.col("total_activities").alias("_n_after"),
+                     F.col("total_cost").alias("total_cost_after"),
+                     F.col("budget_utilization_percentage").alias("utilization_after"))
+    j = a.join(b, "project_id", "full")
+    zero = F.lit(0)
+    n_before = F.coalesce(F.col("_n_before"), zero).cast("bigint")
+    n_after = F.coalesce(F.col("_n_after"), zero).cast("bigint")
+    return j.select(
+        "project_id", "project_name", "status_before", "status_after",
+        (~F.col("status_before").eqNullSafe(F.col("status_after"))).alias("status_changed"),
+        n_before.alias("activities_before"), n_after.alias("activities_after"),
+        (n_after - n_before).alias("activities_change"),
+        "total_cost_before", "total_cost_after",
+        (F.coalesce("total_cost_after", zero) - F.coalesce("total_cost_before", zero))
+        .cast(WHOLE).alias("cost_change"),
+        "utilization_before", "utilization_after",
+    )

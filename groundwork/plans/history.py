@@ -1,5 +1,5 @@
-"""Version-history jobs: status and price periods, correction audit, repricing
-and the month-end timeline backfill."""
+"""Version-history jobs: status and price periods, correction audit, repricing,
+the month-end timeline backfill and the change of project costs over a month."""
 
 from __future__ import annotations
 
@@ -7,16 +7,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundwork.operators import history
+from groundwork.operators import history, marts
 from groundwork.operators.backfill import timeline_month_end_backfill as _backfill
 from groundwork.operators.versions import conform
-from groundwork.plans.base import enriched, raw
+from groundwork.plans.base import base_tables, enriched, enriched_from_base, hot_foreign_keys, raw
 from groundwork.schemas import BASE_TABLES
 
 # Month ends covered by the timeline backfill.
 BACKFILL_FIRST = dt.date(2023, 1, 31)
 BACKFILL_LAST = dt.date(2024, 12, 31)
 
+# Start of the latest monthly batch: the cost change compares the data known
+# before it with the data known now.
+LATEST_BATCH_START = dt.datetime(2024, 12, 1)
+
 
 def project_status_history(spark: SparkSession, root: str) -> DataFrame:
     return history.status_periods(conform(raw(spark, root, "projects"), "projects"))
@@ -39,3 +43,19 @@ def timeline_month_end_backfill(spark: SparkSession, root: str) -> DataFrame:
     stored = {t: conform(raw(spark, root, t), t) for t in BASE_TABLES}
     return _backfill(stored["activities"], stored["projects"], stored["contractors"],
                      stored["materials"], BACKFILL_FIRST, BACKFILL_LAST)
+
+
+def project_cost_change(spark: SparkSession, root: str, cut: dt.datetime = LATEST_BATCH_START) -> DataFrame:
+    """How each project's activities, cost, utilisation and status moved with the
+    versions that arrived from ``cut`` on.
+
+    The earlier state is rebuilt from the versions stamped before ``cut``
+    (versions without a timestamp count only in the current state); both
+    states run the same dedup, wide fact and cost analysis.
+    """
+    states = []
+    for before in (cut, None):
+        base = base_tables(spark, root, before)
+        fact = enriched_from_base(base, hot_foreign_keys(spark, root, before))
+        states.append(marts.project_cost_analysis(base["projects"], fact))
+    return marts.project_cost_change(*states)
