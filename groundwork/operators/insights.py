@@ -47,6 +47,13 @@ def cost_model(enriched: DataFrame, min_rows: int = 3) -> DataFrame:
     which avoids the cancellation of naive one-pass variance formulas. Types
     with fewer than ``min_rows`` rows or collinear regressors get no row.
     """
+    return _fit(enriched, min_rows).select("activity_type", "rows_used", "intercept",
+                                           "coef_quantity", "coef_hours", "r2")
+
+
+def _fit(enriched: DataFrame, min_rows: int) -> DataFrame:
+    """The fit of :func:`cost_model` plus ``residual_sd``, the residual
+    standard deviation (``n - 3`` degrees of freedom; NULL for three rows)."""
     q, h, y = F.col("quantity"), F.col("hours_worked"), F.col("cost")
     rows = enriched.where(F.col("activity_type").isNotNull() & q.isNotNull() & h.isNotNull()
                           & y.isNotNull())
@@ -76,8 +83,38 @@ def cost_model(enriched: DataFrame, min_rows: int = 3) -> DataFrame:
     intercept = (F.col("sy") - F.col("coef_quantity") * F.col("sq") - F.col("coef_hours") * F.col("sh")) / F.col("n")
     explained = F.col("coef_quantity") * F.col("cqy") + F.col("coef_hours") * F.col("chy")
     r2 = F.when(F.col("cyy") > 0, explained / F.col("cyy"))
+    # Residual sum of squares is (cyy - explained) / n in these n-scaled units.
+    sse = F.greatest(F.col("cyy") - explained, F.lit(0.0)) / F.col("n")
+    residual_sd = F.when(F.col("n") > 3, F.sqrt(sse / (F.col("n") - 3)))
     return fit.select("activity_type", F.col("n").cast("bigint").alias("rows_used"),
-                      intercept.alias("intercept"), "coef_quantity", "coef_hours", r2.alias("r2"))
+                      intercept.alias("intercept"), "coef_quantity", "coef_hours", r2.alias("r2"),
+                      residual_sd.alias("residual_sd"))
+
+
+def cost_outliers(enriched: DataFrame, threshold: float = 3.0, min_rows: int = 10) -> DataFrame:
+    """Activities whose reported cost is far from what their type's cost model expects.
+
+    Each activity type gets the least-squares fit of :func:`cost_model`
+    (one aggregate); every activity with a quantity, hours and cost is then
+    scored against its type's fit, joined on the type (one row per type, so
+    adaptive execution broadcasts it once measured). Flagged are rows whose
+    residual exceeds ``threshold`` residual standard deviations. Types with
+    fewer than ``min_rows`` rows, collinear regressors or a perfect fit are
+    not scored.
+    """
+    fit = _fit(enriched, min_rows).where(F.col("residual_sd") > 0)
+    rows = enriched.where(F.col("quantity").isNotNull() & F.col("hours_worked").isNotNull()
+                          & F.col("cost").isNotNull())
+    scored = rows.join(fit, "activity_type")
+    expected = (F.col("intercept") + F.col("coef_quantity") * F.col("quantity").cast("double")
+                + F.col("coef_hours") * F.col("hours_worked").cast("double"))
+    residual = F.col("cost").cast("double") - F.col("expected_cost")
+    out = (scored.withColumn("expected_cost", expected)
+                 .withColumn("residual", residual)
+                 .withColumn("z_score", F.col("residual") / F.col("residual_sd")))
+    return out.where(F.abs(F.col("z_score")) > F.lit(threshold)).select(
+        "activity_id", "activity_type", "project_id", "contractor_id", "quantity", "hours_worked",
+        "cost", "expected_cost", "residual", "z_score")
 
 
 def contractor_components(enriched: DataFrame, max_rounds: int = 64) -> DataFrame:

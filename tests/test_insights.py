@@ -7,7 +7,9 @@ import os
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from groundwork.operators import insights as insights_ops
 from groundwork.plans import base, insights
 from tests.conftest import data_root
 
@@ -67,6 +69,58 @@ def test_cost_model_matches_numpy(spark):
     assert checked > 0
 
 
+def _numpy_outliers(e, threshold=3.0, min_rows=10):
+    e = e.dropna(subset=["activity_type", "cost", "quantity", "hours_worked"])
+    want = {}
+    for _, g in e.groupby("activity_type"):
+        x = np.column_stack([np.ones(len(g)), g["quantity"].astype(float), g["hours_worked"].astype(float)])
+        y = g["cost"].astype(float).to_numpy()
+        if len(g) < min_rows or np.linalg.matrix_rank(x) < 3:
+            continue
+        coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+        resid = y - x @ coef
+        sd = math.sqrt(resid @ resid / (len(g) - 3))
+        if sd == 0:
+            continue
+        for aid, z in zip(g["activity_id"], resid / sd):
+            if abs(z) > threshold:
+                want[aid] = z
+    return want
+
+
+def test_cost_outliers_match_numpy(spark):
+    root, e = _fact(spark, "odd")
+    got = {r.activity_id: r.z_score for r in insights.activity_cost_outliers(spark, root).collect()}
+    want = _numpy_outliers(e)
+    assert set(got) == set(want)
+    for aid, z in want.items():
+        assert math.isclose(got[aid], z, rel_tol=1e-6)
+
+
+def test_cost_outliers_find_planted_rows(spark):
+    # Made-up activities: cost follows 10 + 2 * quantity + 5 * hours with small
+    # noise; a1 and b7 are planted far off, type "few" has too few rows, one
+    # row lacks a cost and one a type.
+    rng = np.random.default_rng(7)
+    rows = []
+    for t in ("a", "b"):
+        for i in range(60):
+            q, h = int(rng.integers(1, 100)), int(rng.integers(1, 24))
+            cost = 10 + 2 * q + 5 * h + float(rng.normal(0, 3))
+            rows.append((f"{t}{i}", t, q, h, round(cost)))
+    rows[1] = ("a1", "a", 50, 8, 5000)
+    rows[67] = ("b7", "b", 3, 2, 0)
+    rows += [("f1", "few", 1, 1, 9999), ("f2", "few", 2, 2, 1), ("n1", "a", 5, 5, None), ("n2", None, 5, 5, 99999)]
+    df = spark.createDataFrame(
+        rows, "activity_id string, activity_type string, quantity bigint, hours_worked bigint, cost bigint"
+    ).withColumn("cost", F.col("cost").cast("decimal(38,0)")).withColumn("project_id", F.lit("p")) \
+     .withColumn("contractor_id", F.lit("c"))
+    got = {r.activity_id: r.z_score for r in insights_ops.cost_outliers(df).collect()}
+    assert {"a1", "b7"} <= set(got)
+    want = _numpy_outliers(df.toPandas())
+    assert set(got) == set(want)
+
+
 def test_components_match_union_find(spark):
     root, e = _fact(spark, "odd")
     got = {r.contractor_id: r for r in insights.contractor_project_components(spark, root).collect()}
