@@ -9,8 +9,12 @@ split nor copied.
 
 Hot keys are found by a map-side-combined count over one column. A key is
 hot only if it holds at least ``fraction`` of the rows, so there are at most
-``1 / fraction`` of them: that list, and the dimension rows copied for it, have
-a size bound by construction and may be broadcast.
+``1 / fraction`` of them. A hot key gets as many buckets as the shuffle
+partitions its rows would fill (at least ``MIN_SALT_BUCKETS``), so each salted
+task holds about one partition's share however large the key is. The bucket
+counts of all hot keys add up to at most the partition count plus
+``(MIN_SALT_BUCKETS + 1) / fraction``: the hot-key list and the dimension
+rows copied for it have a size bound by construction and may be broadcast.
 """
 
 from __future__ import annotations
@@ -18,32 +22,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key holding at least this share of the rows is spread over SALT_BUCKETS tasks.
+# A key holding at least this share of the rows is spread over several tasks.
 HOT_KEY_FRACTION = 0.001
-SALT_BUCKETS = 32
+# The fewest tasks a hot key is spread over.
+MIN_SALT_BUCKETS = 32
 
 
-def hot_keys(rows: DataFrame, key: str, fraction: float = HOT_KEY_FRACTION) -> DataFrame:
-    """Values of ``key`` holding at least ``fraction`` of ``rows``: at most ``1 / fraction``."""
+def hot_keys(rows: DataFrame, key: str, fraction: float = HOT_KEY_FRACTION,
+             partitions: int | None = None) -> DataFrame:
+    """Values of ``key`` holding at least ``fraction`` of ``rows`` (at most ``1 / fraction``).
+
+    Each comes with ``_tasks``: how many of ``partitions`` shuffle partitions
+    (by default the session's ``spark.sql.shuffle.partitions``) its rows fill.
+    """
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     values = rows.select(key)
     total = values.select(F.count(F.lit(1))).scalar()
     counts = values.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= total * F.lit(fraction)).select(key)
+    return counts.where(F.col("_rows") >= total * F.lit(fraction)).select(
+        key, F.ceil(F.col("_rows") * F.lit(n) / total).cast("int").alias("_tasks"))
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: DataFrame, salt_from: str,
-                how: str = "inner", buckets: int = SALT_BUCKETS) -> DataFrame:
-    """``fact.join(dim, key, how)`` with the keys in ``hot`` spread over ``buckets``.
+                how: str = "inner", min_buckets: int = MIN_SALT_BUCKETS) -> DataFrame:
+    """``fact.join(dim, key, how)`` with each key in ``hot`` spread over several tasks.
 
     ``dim`` must hold each key at most once; ``salt_from`` names a fact column
-    that varies within a key (a row id). ``hot`` is broadcast: its size is
-    bounded by :func:`hot_keys`.
+    that varies within a key (a row id). A hot key gets ``max(_tasks,
+    min_buckets)`` buckets (``min_buckets`` when ``hot`` has no ``_tasks``).
+    ``hot`` is broadcast: its size is bounded by :func:`hot_keys`.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    flags = F.broadcast(hot.select(key, F.lit(True).alias("_hot")).distinct())
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(salt_from)), F.lit(buckets))).otherwise(F.lit(0))
-    f = fact.join(flags, key, "left").withColumn("_salt", salt.cast("int")).drop("_hot")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    d = dim.join(flags, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    tasks = F.col("_tasks") if "_tasks" in hot.columns else F.lit(min_buckets)
+    flags = F.broadcast(hot.select(key, F.greatest(tasks, F.lit(min_buckets)).cast("int")
+                                   .alias("_buckets")).distinct())
+    hot_row = F.col("_buckets").isNotNull()
+    salt = F.when(hot_row, F.pmod(F.xxhash64(F.col(salt_from)), F.col("_buckets"))).otherwise(F.lit(0))
+    f = fact.join(flags, key, "left").withColumn("_salt", salt.cast("int")).drop("_buckets")
+    copies = F.when(hot_row, F.sequence(F.lit(0), F.col("_buckets") - 1)).otherwise(F.array(F.lit(0)))
+    d = dim.join(flags, key, "left").withColumn("_salt", F.explode(copies)).drop("_buckets")
     return f.join(d, [key, "_salt"], how).drop("_salt")
