@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundwork.functions.numeric import ratio
 from groundwork.operators.ordered import SLICE, sliced, with_next, with_previous
 from groundwork.operators.versions import dedup_latest
+from groundwork.schemas import WHOLE
 
 
 def one_version_per_time(df: DataFrame, key: str, ts: str) -> DataFrame:
@@ -46,6 +48,28 @@ def price_periods(materials: DataFrame) -> DataFrame:
     return value_periods(versions, "material_id", "updated_at", "unit_price")
 
 
+def price_change_summary(periods: DataFrame) -> DataFrame:
+    """Per material, how its catalogue price moved over its price periods.
+
+    One aggregate per material over :func:`price_periods` (a handful of rows
+    per material after the periods collapse repeated prices): the number of
+    periods, the first and current price, the lowest and highest price, and
+    the change from first to current, absolute and as a whole percentage of
+    the first price (0 when the first price is not positive).
+    """
+    per = periods.groupBy("material_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("price_periods"),
+        F.min_by("unit_price", "valid_from").alias("first_price"),
+        F.max_by("unit_price", "valid_from").alias("current_price"),
+        F.min("unit_price").alias("lowest_price"),
+        F.max("unit_price").alias("highest_price"),
+        F.min("valid_from").alias("first_priced_at"),
+        F.max("valid_from").alias("current_price_since"))
+    change = (F.col("current_price") - F.col("first_price")).cast(WHOLE)
+    return per.select("*", change.alias("price_change"),
+                      ratio(change, F.col("first_price"), 100).alias("price_change_percentage"))
+
+
 def change_audit(activities: DataFrame) -> DataFrame:
     """For every re-sent activity, what changed from its previous version.
 

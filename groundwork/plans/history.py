@@ -34,6 +34,12 @@ def material_price_history(spark: SparkSession, root: str) -> DataFrame:
     return history.price_periods(conform(raw(spark, root, "materials"), "materials"))
 
 
+def material_price_change(spark: SparkSession, root: str) -> DataFrame:
+    """How each catalogue material's price moved from its first to its current price list."""
+    return history.price_change_summary(
+        history.price_periods(conform(raw(spark, root, "materials"), "materials")))
+
+
 def material_cost_at_activity_price(spark: SparkSession, root: str) -> DataFrame:
     periods = history.price_periods(conform(raw(spark, root, "materials"), "materials"))
     return history.price_at_activity_date(enriched(spark, root), periods)
