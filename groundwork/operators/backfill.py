@@ -39,7 +39,7 @@ def _current_intervals(stored: DataFrame, key: str) -> DataFrame:
     """One version per (key, time) with ``_from`` and ``_to`` (next version's time)."""
     rows = stored.where(F.col(key).isNotNull() & F.col("updated_at").isNotNull())
     versions = dedup_latest(rows, [key, "updated_at"])
-    s = with_next(sliced(versions, key, [F.col("updated_at").asc()]), key, "updated_at", [])
+    s = with_next(sliced(versions, key, [F.col("updated_at").asc()]), key, "updated_at", []).df
     return (s.withColumn("_from", F.col("updated_at")).withColumn("_to", F.col("_next.updated_at"))
              .drop("_next", SLICE))
 

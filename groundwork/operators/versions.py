@@ -170,7 +170,7 @@ def surplus_versions(df: DataFrame, key: str, ts: str = "updated_at",
     distinct = (df.where(F.col(key).isNotNull())
                   .groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")))
     order = version_sort_columns(distinct.select(*columns), key, ts)
-    ranked = with_weight_before(sliced(distinct, key, order), key, order, "_n")
+    ranked = with_weight_before(sliced(distinct, key, order), key, order, "_n").df
     expanded = ranked.withColumn(
         rank_col, F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_n"))))
     return expanded.where(F.col(rank_col) > 1).select(*columns, F.col(rank_col).cast("bigint"))
