@@ -6,18 +6,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groundwork.operators.graph import connected_components
 from groundwork.schemas import WHOLE
+from groundwork.session import shared_dir
 
 
-def contractor_reach(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct projects and materials per contractor (HyperLogLog++).
+def contractor_reach(enriched: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Approximate distinct projects and materials per contractor (HyperLogLog).
 
     Sketches merge on the map side, so the cost does not grow with how many
-    rows a contractor has; ``rsd`` is the relative standard deviation.
+    rows a contractor has. They hold small counts exactly and stay small for
+    them; ``log_buckets`` sets the buckets of a full sketch as a power of two
+    (14: a standard error of 0.8 %).
     """
+    def reach(c: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, log_buckets)).cast("double")
     return enriched.groupBy("contractor_id").agg(
-        F.approx_count_distinct("project_id", rsd).cast("double").alias("approx_projects"),
-        F.approx_count_distinct("material_id", rsd).cast("double").alias("approx_materials"))
+        reach("project_id").alias("approx_projects"), reach("material_id").alias("approx_materials"))
 
 
 def cost_percentiles(enriched: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -91,7 +96,7 @@ def _fit(enriched: DataFrame, min_rows: int) -> DataFrame:
                       residual_sd.alias("residual_sd"))
 
 
-def cost_outliers(enriched: DataFrame, threshold: float = 3.0, min_rows: int = 10) -> DataFrame:
+def cost_outliers(enriched: DataFrame, threshold: float = 3.0, min_rows: int = 4) -> DataFrame:
     """Activities whose reported cost is far from what their type's cost model expects.
 
     Each activity type gets the least-squares fit of :func:`cost_model`
@@ -117,39 +122,23 @@ def cost_outliers(enriched: DataFrame, threshold: float = 3.0, min_rows: int = 1
         "cost", "expected_cost", "residual", "z_score")
 
 
-def contractor_components(enriched: DataFrame, max_rounds: int = 64) -> DataFrame:
+def contractor_components(enriched: DataFrame, rounds: list[int] | None = None) -> DataFrame:
     """Connected components of the contractor-project graph, labelled by the
     smallest contractor id in each.
 
-    Minimum-label propagation over the bipartite edge list with pointer
-    jumping (a contractor adopts its label's label), which shortens long
-    chains geometrically. Every round is a few joins and group-bys; the labels
-    are checkpointed to the shared checkpoint folder each round so the lineage
-    stays short and a lost executor only recomputes one round. The loop ends
-    when a round changes no label (one count reaches the driver per round).
+    Each project links its contractors to the smallest of them, so a project
+    with many contractors adds one edge per contractor and no pairs.
+    ``rounds`` is passed on to :func:`connected_components`.
     """
+    shared_dir(enriched.sparkSession)
     edges = (enriched.where(F.col("contractor_id").isNotNull() & F.col("project_id").isNotNull())
                      .select(F.col("contractor_id").alias("c"), F.col("project_id").alias("p"))
-                     .distinct())
-    edges = edges.checkpoint()
-    labels = edges.select("c").distinct().withColumn("lab", F.col("c"))
-    for _ in range(max_rounds):
-        plab = edges.join(labels, "c").groupBy("p").agg(F.min("lab").alias("lab"))
-        clab = edges.join(plab, "p").groupBy("c").agg(F.min("lab").alias("lab"))
-        hop = clab.select(F.col("c").alias("lab"), F.col("lab").alias("lab2"))
-        jumped = clab.join(hop, "lab", "left").select(
-            "c", F.least(F.col("lab"), F.coalesce(F.col("lab2"), F.col("lab"))).alias("lab"))
-        new = jumped.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("lab", "old"), "c")
-                      .where(F.col("lab") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    proj = edges.join(labels, "c").groupBy("p").agg(F.min("lab").alias("lab"))
-    sizes = labels.groupBy("lab").agg(F.count(F.lit(1)).cast("bigint").alias("component_contractors"))
-    proj_sizes = proj.groupBy("lab").agg(F.count(F.lit(1)).cast("bigint").alias("component_projects"))
-    return (labels.join(sizes, "lab").join(proj_sizes, "lab")
-                  .select(F.col("c").alias("contractor_id"), F.col("lab").alias("component_id"),
+                     .distinct().checkpoint())
+    first = edges.groupBy("p").agg(F.min("c").alias("first"))
+    labels = connected_components(edges.join(first, "p").select("c", "first").distinct(), rounds)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_contractors"))
+    proj_sizes = (first.join(labels, F.col("first") == F.col("node"))
+                       .groupBy("component").agg(F.count(F.lit(1)).alias("component_projects")))
+    return (labels.join(sizes, "component").join(proj_sizes, "component")
+                  .select(F.col("node").alias("contractor_id"), F.col("component").alias("component_id"),
                           "component_contractors", "component_projects"))

@@ -174,3 +174,26 @@ def test_salted_join_equals_plain_join(spark):
         want = sorted(fact.join(dim, "k", how).select("k", "id", "name").collect(), key=str)
         assert sorted(map(lambda r: (r.k, r.id, r.name), got), key=str) == \
             sorted(map(lambda r: (r.k, r.id, r.name), want), key=str)
+
+
+def test_long_chain_with_falling_ids_is_one_component(spark):
+    n = 200
+    rows = [(f"c{n - i + d:04d}", f"p{i:04d}") for i in range(n - 1) for d in (0, -1)]
+    rounds: list[int] = []
+    got = insights_ops.contractor_components(
+        spark.createDataFrame(rows, "contractor_id string, project_id string"), rounds).collect()
+    assert {r.component_id for r in got} == {"c0001"}
+    assert len(got) == n
+    assert len(rounds) <= 14
+
+
+def test_reach_of_many_small_contractors_keeps_the_bound(spark):
+    rows = spark.range(0, 3000).selectExpr(
+        "id as contractor_id", "explode(sequence(0, 4 + id % 16)) as k").selectExpr(
+        "cast(contractor_id as string) contractor_id", "concat(contractor_id, '-', k) project_id", "cast(k as string) material_id")
+    got = insights_ops.contractor_reach(rows).collect()
+    assert len(got) == 3000
+    for r in got:
+        exact = 5 + int(r.contractor_id) % 16
+        assert abs(r.approx_projects - exact) <= 0.05 * exact
+        assert abs(r.approx_materials - exact) <= 0.05 * exact
