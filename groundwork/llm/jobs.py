@@ -6,13 +6,22 @@ Every job takes ``(spark, tables_dir)``; ``tables_dir`` holds ``documents``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundwork.llm import language, simhash, toxicity
+from groundwork.llm import language, packing, simhash, toxicity, url_rules, web_archive
+from groundwork.session import fresh_subdir
 from groundwork.sources.tables import read_table
 
 FOLDS = 5
+SITE_RULES = (
+    url_rules.site_rule("allow", "org"), url_rules.site_rule("block", "example.org", "/es/"),
+    url_rules.site_rule("block", "example.org", "/en/1"), url_rules.site_rule("allow", "com", "/fr/"),
+    url_rules.site_rule("block", "com", "/de/"),
+)
+END_TOKEN = 2
 
 
 def _held_out(doc_id: str = "doc_id") -> Column:
@@ -39,3 +48,22 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word SimHash fingerprints differ in at most three bits."""
     return simhash.near_duplicates(read_table(spark, root, "documents"), shingle=3, distance=3)
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages to keep by their URL: site rules first, then rules against spam words."""
+    return url_rules.judge(read_table(spark, root, "pages"), [*SITE_RULES, *url_rules.SPAM_RULES])
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to WARC files with an index, and read all records back through it."""
+    folder = fresh_subdir(spark, "archive")
+    web_archive.write(read_table(spark, root, "pages"), folder).write.parquet(f"{folder}/index")
+    back = web_archive.read(spark.read.parquet(f"{folder}/index"), folder)
+    return back.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as pieces of training sequences of at most 4096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(read_table(spark, root, "documents"), tokenizer, END_TOKEN)
