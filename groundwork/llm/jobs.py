@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundwork.llm import language, packing, simhash, toxicity, url_rules, web_archive
+from groundwork.llm import language, packing, personal_data, simhash, toxicity, url_rules, web_archive
 from groundwork.session import fresh_subdir
 from groundwork.sources.tables import read_table
 
@@ -67,3 +67,18 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as pieces of training sequences of at most 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(read_table(spark, root, "documents"), tokenizer, END_TOKEN)
+
+
+def _digest(found: DataFrame, kinds: tuple[str, ...], plain: str) -> DataFrame:
+    """Counts per kind and a digest of the spans of fixed patterns, and all spans as text."""
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("found", lambda s: s[plain])
+    return found.withColumn("base", base).select(
+        "doc_id", *[F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in kinds],
+        F.sha2(joined(F.col("base")), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds mail and IP addresses, card and phone numbers."""
+    return _digest(personal_data.find(read_table(spark, root, "documents")), personal_data.KINDS, "plain")
