@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundwork.llm import language, packing, personal_data, simhash, toxicity, url_rules, web_archive
+from groundwork.llm import contamination, language, packing, personal_data, quality_rules, secret_scan, simhash, toxicity, url_rules, web_archive
 from groundwork.session import fresh_subdir
 from groundwork.sources.tables import read_table
 
@@ -73,12 +73,32 @@ def _digest(found: DataFrame, kinds: tuple[str, ...], plain: str) -> DataFrame:
     """Counts per kind and a digest of the spans of fixed patterns, and all spans as text."""
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     base = F.filter("found", lambda s: s[plain])
     return found.withColumn("base", base).select(
-        "doc_id", *[F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in kinds],
+        "doc_id", *[count(k) for k in kinds],
         F.sha2(joined(F.col("base")), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where each document holds mail and IP addresses, card and phone numbers."""
     return _digest(personal_data.find(read_table(spark, root, "documents")), personal_data.KINDS, "plain")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text measures of each document and whether it passes the quality rules."""
+    return quality_rules.judge(read_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds assigned secrets, access keys, long hexadecimal or random strings."""
+    docs = read_table(spark, root, "documents")
+    model = secret_scan.train(secret_scan.samples(docs))
+    return _digest(secret_scan.find(docs, model), secret_scan.KINDS, "plain")
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Which words of each document also stand in a benchmark item, ten in a row."""
+    return contamination.overlap(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
