@@ -85,9 +85,9 @@ _SHIPPED: set[tuple[int, str]] = set()
 def ship_package(spark: SparkSession, package) -> None:
     """Make a Python package importable in executors' Python workers.
 
-    The equivalent of ``spark-submit --py-files``: the package folder is zipped
-    into the shared folder once per Spark context and added to it. Jobs whose
-    tasks run Python (``mapInPandas``, ``applyInPandas``) call this first.
+    The equivalent of ``spark-submit --py-files``: once per Spark context the
+    package folder is zipped on the driver, and Spark hands the archive to the
+    executors. Jobs whose tasks run Python (``mapInPandas``, ``applyInPandas``) call this first.
     """
     import zipfile
 
