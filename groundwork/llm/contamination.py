@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The smallest hash of every six successive five-word grams is kept. Ten shared
-# words have six such grams, so both sides keep the same one.
+# Words per gram. A window of ten words has six grams, of which the smallest hash
+# is kept, so two texts that share ten words keep the same one.
 GRAM = 5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -18,16 +18,27 @@ def _words(text: str) -> Column:
 
 
 def _gram_hashes(words: str, n: int) -> str:
-    """The hashes of all n-grams of words."""
-    held = ", ".join(f"{words}[i + {k}]" for k in range(n))
-    return f"""if(size({words}) < {n}, cast(array() as array<bigint>),
-        transform(sequence(0, size({words}) - {n}), i -> xxhash64({n}, {held})))"""
+    """For each word the hash of the n-gram that it starts; the last n - 1 are of no use."""
+    rest = "".join(f", get({words}, i + {k})" for k in range(1, n))
+    return f"transform({words}, (w, i) -> xxhash64({n}, w{rest}))"
 
 
-def _winnowed(hashes: str, window: int) -> str:
-    """The smallest of each ``window`` successive hashes, without repeats."""
-    return f"""array_distinct(if(size({hashes}) < {window}, cast(array() as array<bigint>),
-        transform(sequence(1, size({hashes}) - {window - 1}), i -> array_min(slice({hashes}, i, {window})))))"""
+def _with(array: str, name: str, made: str) -> str:
+    """``made`` of an array under a name of its own, which spares a lookup in the row for each element."""
+    return f"aggregate(array({array}), cast(array() as array<bigint>), (none_{name}, {name}) -> {made})"
+
+
+def _winnowed(words: str, window: int) -> str:
+    """The smallest of each group of successive gram hashes that ``window`` words have, without repeats."""
+    rest = "".join(f", get(h, i + {k})" for k in range(1, window - GRAM + 1))
+    least = f"transform(h, (g, i) -> least(g{rest}))" if rest else "h"
+    return _with(words, "a", _with(_gram_hashes("a", GRAM), "h", f"""array_distinct(
+        slice({least}, 1, greatest(size(h) - {window - 1}, 0)))"""))
+
+
+def _grams(words: str, n: int) -> str:
+    """The hashes of all n-grams."""
+    return _with(words, "a", f"slice({_gram_hashes('a', n)}, 1, greatest(size(a) - {n - 1}, 0))")
 
 
 def overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -51,16 +62,14 @@ def overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFram
     items = benchmark.select("item_id", _words("text").alias("words")).where("size(words) > 0").select(
         "item_id", "words", F.least(F.size("words"), F.lit(window)).alias("span"))
     short = sorted(r.span for r in items.where(F.col("span") < window).select("span").distinct().collect())
-    whole = window - GRAM + 1
 
     def prints(rows: DataFrame, key: str, lengths: list[int], own: bool) -> DataFrame:
         """One row per fingerprint: those of full windows, and all grams of the short items' lengths."""
-        hashed = rows.withColumn("grams", F.expr(_gram_hashes("words", GRAM)))
-        parts = [F.expr(_winnowed("grams", whole))]
+        parts = [F.expr(_winnowed("words", window))]
         for n in lengths:
-            grams = F.expr(_gram_hashes("words", n))
+            grams = F.expr(_grams("words", n))
             parts.append(F.when(F.col("span") == n, grams).otherwise(F.array().cast("array<bigint>")) if own else grams)
-        return hashed.select(key, F.explode(F.concat(*parts)).alias("print"))
+        return rows.select(key, F.explode(F.concat(*parts)).alias("print"))
 
     # The passages of an item, each as one text.
     passages = items.select(F.xxhash64("item_id", "words").alias("item"), "item_id", "span", F.expr(
