@@ -35,7 +35,8 @@ def landing_stream(spark: SparkSession, folder: str, table: str, archive_dir: st
     next batch commits, so the newest batch's files stay until a later run.
     """
     reader = spark.readStream.schema(landing_schema(table)).options(**STREAM_CSV_OPTIONS)
-    reader = reader.option("pathGlobFilter", files_glob)
+    # Spark would skip files that are older than the newest one by more than a week.
+    reader = reader.option("pathGlobFilter", files_glob).option("maxFileAge", "36500d")
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     path = f"{folder.rstrip('/')}/{subfolders}" if subfolders else folder

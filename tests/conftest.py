@@ -44,11 +44,25 @@ def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck(folder: str):
+_RESULTS: dict[tuple[str, str], object] = {}
+
+
+def duck(folder: str, spark=None):
+    """DuckDB views of a folder's tables; with ``spark`` also of the wide fact and the cost tables that the jobs build."""
     import duckdb
+
+    from groundwork.plans import base, changes
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for job, name in ((base.enriched_activities, "enriched_activities"),
+                      (base.project_cost_analysis, "project_cost_analysis"),
+                      (base.contractor_performance, "contractor_performance"),
+                      (base.material_usage_analysis, "material_usage_analysis"),
+                      (changes.create_table_as_select, "earlier_enriched_activities")) if spark else ():
+        if (folder, name) not in _RESULTS:
+            _RESULTS[folder, name] = job(spark, folder).toArrow()
+        con.register(name, _RESULTS[folder, name])
     return con

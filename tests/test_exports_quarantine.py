@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from groundwork.plans import exports, quality
 from groundwork.schemas import BASE_TABLES, landing_schema
 from groundwork.session import fresh_subdir
@@ -58,3 +61,31 @@ def test_quarantine_split_is_a_partition(spark):
     assert p.where(F.col("activity_id").isNull() | F.col("cost").isNull()).count() == 0
     assert q.where(F.col("failed_rules") != F.size("reasons")).count() == 0
     assert all(isinstance(v, decimal.Decimal) for v in [r.cost for r in p.limit(5).collect()])
+
+
+def test_stream_loads_files_with_an_old_date(spark, tmp_path):
+    # Made-up activity lines; the second file was copied with a modification time of last year.
+    from groundwork.schemas import landing_schema
+    from groundwork.streaming.landing import append_new_files
+    columns = [f.name for f in landing_schema("activities").fields]
+    for name, age in (("new", 0), ("old", 400)):
+        path = tmp_path / "in" / f"activities_{name}.csv"
+        path.parent.mkdir(exist_ok=True)
+        path.write_text(",".join(columns) + "\n" + ",".join([name] + [""] * (len(columns) - 1)) + "\n")
+        stamp = time.time() - age * 86400
+        os.utime(path, (stamp, stamp))
+        append_new_files(spark, str(tmp_path / "in"), "activities", str(tmp_path / "out"), str(tmp_path / "state"))
+    got = {r.activity_id for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert got == {"new", "old"}
+
+
+def test_unreadable_file_fails_the_checksums(spark, tmp_path):
+    from groundwork.sources.files import file_checksums
+    (tmp_path / "zone" / "agent").mkdir(parents=True)
+    (tmp_path / "zone" / "agent" / "a.csv").write_text("x")
+    listed = spark.createDataFrame([("zone/agent/a.csv", 1), ("zone/agent", 1), ("zone/agent/gone.csv", 1)],
+                                   "path string, size_bytes bigint")
+    assert [r.path for r in file_checksums(spark, str(tmp_path), listed.where("path like '%csv'")).collect()] \
+        == ["zone/agent/a.csv"]
+    with pytest.raises(Exception, match="zone/agent"):
+        file_checksums(spark, str(tmp_path), listed).collect()
