@@ -60,6 +60,7 @@ def allocate(sample: np.ndarray, total: int, distance: int) -> list[Part]:
     distances at the least estimated cost: signatures written plus candidate
     pairs met, as the sample predicts them for all ``total`` fingerprints.
     """
+    sample, total = (sample if len(sample) else np.zeros(1, np.uint64)), max(1, total)
     on = (sample[:, None] >> np.arange(BITS, dtype=np.uint64) & np.uint64(1)).astype(np.float64)
     centred = on - on.mean(0)
     spread = np.sqrt((centred ** 2).sum(0)) + 1e-9

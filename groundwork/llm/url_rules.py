@@ -77,7 +77,8 @@ def token_counts(pages: DataFrame, rules: Iterable[Rule]) -> dict[str, int]:
         for batch in batches:
             for url in batch["url"]:
                 total.update(_tokens(*split_url(url)) & wanted)
-        yield pd.DataFrame({"token": list(total), "n": list(total.values())})
+        if total:
+            yield pd.DataFrame({"token": list(total), "n": list(total.values())})
 
     found = pages.select("url").mapInPandas(count, "token string, n bigint")
     return {r.token: r.n for r in found.groupBy("token").agg(F.sum("n").alias("n")).collect()}
