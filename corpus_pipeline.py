@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from groundwork.llm import contamination, language, packing, secret_scan, simhash
 from groundwork.llm.jobs import END_TOKEN
-from groundwork.session import fresh_subdir
+from groundwork.session import fresh_subdir, shared_dir
 from groundwork.sources.tables import read_table
 
 
@@ -39,7 +39,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def unseen_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that share a passage of ten words with a benchmark item."""
-    shared = contamination.overlap(docs, read_table(spark, tables_dir, "benchmark"))
+    shared_dir(spark)
+    overlap = contamination.overlap(docs, read_table(spark, tables_dir, "benchmark"))
+    # Written first: a filter on the verdict would otherwise compare the passages several times.
+    shared = overlap.select("doc_id", "contaminated").checkpoint()
     return docs.join(shared.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
