@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import math
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,39 +24,89 @@ PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_toke
          "sequence_id bigint, offset bigint"
 
 
+# Words of these characters keep their form when normalised, but for lower case.
+SIMPLE = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+# Python takes these separators for white space, tokenizers take them for text.
+SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
+
+
 @cache
 def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+def _byte_letters() -> dict[int, int]:
+    """The character by which byte-level vocabularies write each byte: itself if visible, else one from 256 on."""
+    hidden = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
+    return {b: 256 + k for k, b in enumerate(hidden)}
+
+
+def _split_pattern(tokenizer: Tokenizer) -> regex.Pattern | None:
+    """The pattern of the pieces that a lower-casing, byte-level BPE tokenizer looks up; None for other kinds."""
+    made = json.loads(tokenizer.to_str())
+    steps = [made["normalizer"], made["pre_tokenizer"]]
+    normal, split = [[p["type"] for p in (s or {}).get(of, [])] for s, of in zip(steps, ("normalizers", "pretokenizers"))]
+    if normal != ["NFC", "Replace", "Lowercase"] or split != ["Split", "ByteLevel"] or made["model"]["type"] != "BPE":
+        return None
+    return regex.compile(made["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins what white space separates.
 
     The ids of each stretch between white space are remembered, up to
-    ``remembered`` stretches, because most words recur.
+    ``remembered`` stretches, because many words recur. The pieces of simple
+    words are looked up in the tokenizer's model directly, which gives the same
+    ids at a fraction of the cost. Texts that hold a special token or a
+    separator character are encoded in one go.
     """
 
-    def __init__(self, path: str, remembered: int = 200_000):
+    def __init__(self, path: str, remembered: int = 400_000):
         self.tokenizer, self.remembered = _tokenizer(path), remembered
         self.known: dict[str, bytes] = {}
+        self.model, self.pieces = self.tokenizer.model, _split_pattern(self.tokenizer)
+        self.letters = _byte_letters()
+        self.marks = [*SEPARATORS, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+
+    def _piece(self, piece: str) -> bytes:
+        if piece not in self.known:
+            written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+            self.known[piece] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(written)])
+        return self.known[piece]
+
+    def _learn(self, words: list[str]) -> None:
+        other = []
+        for word in words:
+            if self.pieces and SIMPLE.fullmatch(word):
+                found = self.pieces.findall(word.lower())
+                self.known[word] = self._piece(found[0]) if len(found) == 1 else b"".join(map(self._piece, found))
+            else:
+                other.append(word)
+        for k in range(0, len(other), 10_000):
+            part = other[k:k + 10_000]
+            for word, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = np.array(made.ids, "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
         """The ids as unsigned 32-bit little-endian integers."""
+        if any(mark in text for mark in self.marks):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         words = text.split()
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if len(self.known) + len(new) > self.remembered:
+        if len(self.known) > self.remembered:
             self.known.clear()
-            new = list(dict.fromkeys(words))
-        for k in range(0, len(new), 10_000):
-            part = new[k:k + 10_000]
-            for word, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(made.ids, "<u4").tobytes()
+        self._learn([w for w in dict.fromkeys(words) if w not in self.known])
         return b"".join([self.known[w] for w in words])
 
 
-def hilbert_key(axes: np.ndarray, bits: int = AXIS_BITS) -> int:
+@cache
+def _encoder(path: str) -> WordEncoder:
+    """One encoder per Python worker, so that later tasks know the words of earlier ones."""
+    return WordEncoder(path)
+
+
+def hilbert_key(axes: list[int], bits: int = AXIS_BITS) -> int:
     """The position of an integer point on the Hilbert curve through a cube of ``2 ** bits`` a side."""
-    x = [int(v) for v in axes]
+    x = list(axes)
     top = 1 << bits - 1
     q = top
     while q > 1:
@@ -78,6 +132,13 @@ def hilbert_key(axes: np.ndarray, bits: int = AXIS_BITS) -> int:
     return key
 
 
+@cache
+def _signs(tokens: int) -> np.ndarray:
+    """For each token id below ``tokens`` a pseudo-random bit per axis, in 16 bits each so that they add up apart."""
+    mixed = np.arange(tokens, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return sum((mixed >> np.uint64(40 + a) & np.uint64(1)) << np.uint64(16 * a) for a in range(AXES))
+
+
 def place(ids: np.ndarray) -> int:
     """The Hilbert key of a document: its hashed token counts, projected to a few dimensions.
 
@@ -85,17 +146,18 @@ def place(ids: np.ndarray) -> int:
     the sum is a random projection of the count vector; its length is divided
     out. Documents with similar tokens get close points and mostly close keys.
     """
-    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    total = np.array([(mixed >> np.uint64(40 + a) & np.uint64(1)).sum() for a in range(AXES)], float)
-    direction = (2 * total - len(ids)) / max(1.0, float(len(ids)) ** 0.5)
-    side = 1 << AXIS_BITS
-    return hilbert_key(np.clip((np.tanh(direction / 8) + 1) / 2 * side, 0, side - 1).astype(int))
+    signs, most, total = _signs(1 << max(16, int(ids.max()).bit_length())), (1 << 16) - 1, [0] * AXES
+    for k in range(0, len(ids), most):
+        part = int(signs[ids[k:k + most]].sum())
+        total = [t + (part >> 16 * a & most) for a, t in enumerate(total)]
+    side, length = 1 << AXIS_BITS, len(ids) ** 0.5
+    return hilbert_key([min(side - 1, int((math.tanh((2 * t - len(ids)) / length / 8) + 1) / 2 * side)) for t in total])
 
 
 def tokenise(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     """Return ``doc_id, ids, place``: token ids with ``end`` appended, as packed integers, and the curve position."""
     def start():
-        encode, last = WordEncoder(tokenizer), np.array([end], "<u4").tobytes()
+        encode, last = _encoder(tokenizer), np.array([end], "<u4").tobytes()
 
         def of(text):
             ids = encode(text or "") + last

@@ -63,3 +63,14 @@ def test_hilbert_neighbours_touch():
     cells = {packing.hilbert_key(np.array([x, y, z]), 3): (x, y, z) for x in range(8) for y in range(8) for z in range(8)}
     assert sorted(cells) == list(range(512))
     assert all(sum(abs(a - b) for a, b in zip(cells[k], cells[k + 1])) == 1 for k in range(511))
+
+
+def test_words_get_the_ids_that_the_whole_text_gets():
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encode = Tokenizer.from_file(path), packing.WordEncoder(path, remembered=20)
+    texts = ["It's DON'T 'tis we'll!! '' !'s \"'re\"", "Straße ÀÉ×÷ naïve ªº µ ²3 12 a_b-c__D9x", "İI ſ ẞ ΑΣ é", "",
+             "a\x1cb c", "<|endoftext|> x<|startoftext|>y", "a b　c\x85d e", "\xad x\xady \x00\x01a\x7f", "日本語 テ、 😀😀"]
+    for text in texts * 2:
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
