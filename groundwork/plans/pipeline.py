@@ -112,12 +112,16 @@ def read_raw(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
 
 
 def load_landed_files(spark: SparkSession, landing_root: str, warehouse: str) -> None:
-    """Parse every routed landing file and append its rows to the raw tables.
+    """Parse every routed landing file not loaded before and append its rows to the raw tables.
 
-    All files are validated first; a malformed record anywhere fails the load
-    before anything is appended.
+    All new files are validated first; a malformed record anywhere fails the
+    load before anything is appended. A file is known by its path below
+    ``landing_root``, so a repeated load adds nothing, and a load that stopped
+    between two tables is completed by the next one.
     """
-    parsed = {t: parse_records(spark, landing_root, t) for t in BASE_TABLES}
+    parsed = {t: parse_records(spark, landing_root, t).join(
+        read_raw(spark, warehouse, t).select(F.col("source_file").alias("path")).distinct(), "path", "left_anti")
+        for t in BASE_TABLES}
     bad = None
     for t, df in parsed.items():
         part = df.where(F.col("reason").isNotNull()).select("path", "record_number", "reason")
@@ -214,7 +218,9 @@ def run_incremental(spark: SparkSession, landing_root: str, warehouse: str, run_
     Newly landed files are found by one file stream per table whose checkpoint
     remembers every file already loaded, so a rerun or a restart after a crash
     loads nothing twice. With ``archive_root`` Spark moves loaded files there.
-    Returns run_date, files_loaded and rows_loaded.
+    If any base table fails its key gate, the analytics tables stay as they are.
+    Returns run_date, files_loaded, rows_loaded and refreshed, which is false
+    after a failed gate.
     """
     run_label = _run_id()
     for t in BASE_TABLES:
@@ -230,9 +236,11 @@ def run_incremental(spark: SparkSession, landing_root: str, warehouse: str, run_
                         .agg(F.sum("files_loaded").alias("f"), F.sum("rows_loaded").alias("n")).collect()[0])
             files += got.f or 0
             rows += got.n or 0
-    gate_and_publish_base(spark, warehouse)
-    refresh_analytics(spark, warehouse, run_date)
-    return spark.createDataFrame([(run_date, files, rows)], "run_date date, files_loaded bigint, rows_loaded bigint")
+    passed = all(r.passed for r in gate_and_publish_base(spark, warehouse).collect())
+    if passed:
+        refresh_analytics(spark, warehouse, run_date)
+    return spark.createDataFrame([(run_date, files, rows, passed)],
+                                 "run_date date, files_loaded bigint, rows_loaded bigint, refreshed boolean")
 
 
 # -- dashboard -------------------------------------------------------------------
