@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from groundwork.llm.texts import per_text
+from groundwork.llm.texts import in_parts, per_text
 from groundwork.session import fresh_subdir
 
 AXES, AXIS_BITS = 4, 12
@@ -41,9 +41,10 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + k for k, b in enumerate(hidden)}
 
 
-def _split_pattern(tokenizer: Tokenizer) -> regex.Pattern | None:
+@cache
+def _split_pattern(path: str) -> regex.Pattern | None:
     """The pattern of the pieces that a lower-casing, byte-level BPE tokenizer looks up; None for other kinds."""
-    made = json.loads(tokenizer.to_str())
+    made = json.loads(_tokenizer(path).to_str())
     steps = [made["normalizer"], made["pre_tokenizer"]]
     normal, split = [[p["type"] for p in (s or {}).get(of, [])] for s, of in zip(steps, ("normalizers", "pretokenizers"))]
     if normal != ["NFC", "Replace", "Lowercase"] or split != ["Split", "ByteLevel"] or made["model"]["type"] != "BPE":
@@ -64,7 +65,7 @@ class WordEncoder:
     def __init__(self, path: str, remembered: int = 400_000):
         self.tokenizer, self.remembered = _tokenizer(path), remembered
         self.known: dict[str, bytes] = {}
-        self.model, self.pieces = self.tokenizer.model, _split_pattern(self.tokenizer)
+        self.model, self.pieces = self.tokenizer.model, _split_pattern(path)
         self.letters = _byte_letters()
         self.marks = [*SEPARATORS, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
 
@@ -98,12 +99,6 @@ class WordEncoder:
         return b"".join([self.known[w] for w in words])
 
 
-@cache
-def _encoder(path: str) -> WordEncoder:
-    """One encoder per Python worker, so that later tasks know the words of earlier ones."""
-    return WordEncoder(path)
-
-
 def hilbert_key(axes: list[int], bits: int = AXIS_BITS) -> int:
     """The position of an integer point on the Hilbert curve through a cube of ``2 ** bits`` a side."""
     x = list(axes)
@@ -157,7 +152,7 @@ def place(ids: np.ndarray) -> int:
 def tokenise(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     """Return ``doc_id, ids, place``: token ids with ``end`` appended, as packed integers, and the curve position."""
     def start():
-        encode, last = _encoder(tokenizer), np.array([end], "<u4").tobytes()
+        encode, last = WordEncoder(tokenizer), np.array([end], "<u4").tobytes()
 
         def of(text):
             ids = encode(text or "") + last
@@ -221,7 +216,7 @@ def pack(docs: DataFrame, tokenizer: str, end: int, most: int = 4096) -> DataFra
             return made
 
         following: Iterator[int] = iter(())
-        for batch in batches:
+        for batch in in_parts(batches):
             made = []
             if batch.num_rows and not sequence and not held:
                 sequence = batch.column(2)[0].as_py() << 40

@@ -18,6 +18,13 @@ from groundwork.session import ship_package
 GRAM_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that few texts at a time are Python objects."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def per_text(docs: DataFrame, fields: str, start: Callable[[], Callable[[str | None], tuple]],
              key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its key, then the fields that a function makes of its text.
@@ -34,11 +41,10 @@ def per_text(docs: DataFrame, fields: str, start: Callable[[], Callable[[str | N
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = start()
-        for batch in batches:
-            if batch.num_rows:
-                made = zip(*[of(t) for t in batch.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), *[pa.array(c, t) for c, t in zip(made, types)]], schema.names)
+        for batch in in_parts(batches):
+            made = zip(*[of(t) for t in batch.column(1).to_pylist()])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *[pa.array(c, t) for c, t in zip(made, types)]], schema.names)
 
     return docs.select(key, text).mapInArrow(work, schema)
 
