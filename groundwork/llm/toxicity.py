@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from groundwork.llm.texts import grams, letters, per_text, thinned
 
-SHORTEST, LONGEST, BITS = 3, 5, 18
+SHORTEST, LONGEST, BITS = 3, 8, 20
 
 
 class ToxicityModel(NamedTuple):
@@ -21,7 +21,7 @@ class ToxicityModel(NamedTuple):
 
 
 def features(text: str | None) -> np.ndarray:
-    """The distinct hashed n-grams of 3 to 5 letters that do not cross words, sorted."""
+    """The distinct hashed n-grams of 3 to 8 characters within a word and the spaces around it, sorted."""
     points = letters(text or "")
     gap = np.concatenate([[0], np.cumsum(points == 32)])
     found = []
@@ -36,15 +36,15 @@ def features(text: str | None) -> np.ndarray:
 
 
 def fit(samples: DataFrame, per_class: int = 2000, least_texts: int = 10, penalty: float = 1.0,
-        steps: int = 150) -> ToxicityModel:
+        steps: int = 40) -> ToxicityModel:
     """Learn from labelled texts: ``samples`` has ``doc_id, text, toxic`` (0 or 1).
 
     About ``per_class`` texts of each class are read, chosen by a hash of the
     id, which bounds what reaches the driver; a smaller class is read whole.
     Each n-gram's presence is scaled by the log ratio of its smoothed
     frequencies in the two classes, and a logistic regression with an L2
-    ``penalty`` is fitted to the scaled features; texts weigh as much as their
-    class has been thinned. N-grams in fewer than ``least_texts`` of the texts
+    ``penalty`` is fitted to the scaled features in at most ``steps`` passes over
+    the texts; texts weigh as much as their class has been thinned. N-grams in fewer than ``least_texts`` of the texts
     read are left out. Rows with a NULL label are ignored, NULL texts are
     empty. With one class only, every text gets that class's prior.
     """
@@ -67,32 +67,56 @@ def fit(samples: DataFrame, per_class: int = 2000, least_texts: int = 10, penalt
 
 def _regress(held: list[np.ndarray], labels: np.ndarray, weight: np.ndarray, bias: float,
              least_texts: int, penalty: float, steps: int) -> ToxicityModel:
-    size = 1 << BITS
-    column = np.concatenate(held)
-    row = np.repeat(np.arange(len(held)), [len(h) for h in held])
-    frequent = np.bincount(column, minlength=size) >= least_texts
-    row, column = row[frequent[column]], column[frequent[column]]
-    positive = np.bincount(column, labels[row], size)
-    negative = np.bincount(column, 1 - labels[row], size)
+    """Newton's method with conjugate gradients for its linear systems, ``steps`` of them over all systems."""
+    def spread(values: np.ndarray, size: int) -> np.ndarray:
+        """For each n-gram the sum over the texts that hold it."""
+        total = np.zeros(size)
+        for own, value in zip(held, values):
+            total[own] += value
+        return total
+
+    frequent = spread(np.ones(len(held)), 1 << BITS) >= least_texts
+    place, size = (np.cumsum(frequent) - 1).astype(np.int32), int(frequent.sum())
+    held = [place[own[frequent[own]]] for own in held]
+    positive, negative = spread(labels, size), spread(1 - labels, size)
     ratio = np.log((positive + 1) / (labels.sum() + 2)) - np.log((negative + 1) / ((1 - labels).sum() + 2))
-    value = ratio[column]
-    beta, ahead, b, b_ahead, momentum = np.zeros(size), np.zeros(size), bias, bias, 1.0
-    # A bound on the curvature: a quarter of the largest squared length of a row, by power iteration.
-    probe = np.abs(ratio)
-    for _ in range(8):
-        probe /= np.linalg.norm(probe) or 1
-        probe = np.bincount(column, (weight * np.bincount(row, value * probe[column], len(held)))[row] * value, size)
-    rate = 1 / (0.3 * np.linalg.norm(probe) + 0.3 * weight.sum() + penalty)
-    for _ in range(steps):
-        odds = np.bincount(row, value * ahead[column], len(held)) + b_ahead
-        error = weight * (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels)
-        new = ahead - rate * (np.bincount(column, error[row] * value, size) + penalty * ahead)
-        b_new = b_ahead - rate * error.sum()
-        following = (1 + np.sqrt(1 + 4 * momentum ** 2)) / 2
-        pull = (momentum - 1) / following
-        ahead, b_ahead = new + pull * (new - beta), b_new + pull * (b_new - b)
-        beta, b, momentum = new, b_new, following
-    return ToxicityModel((beta * ratio).astype(np.float32), float(b))
+
+    # The last coefficient is the bias, which has no penalty.
+    ridge = np.append(np.full(size, penalty), 0.0)
+
+    def odds_of(beta: np.ndarray) -> np.ndarray:
+        scaled = beta[:-1] * ratio
+        return np.array([scaled[own].sum() for own in held]) + beta[-1]
+
+    def back(values: np.ndarray) -> np.ndarray:
+        return np.append(spread(values, size) * ratio, values.sum())
+
+    def loss(beta: np.ndarray, odds: np.ndarray) -> float:
+        return float((weight * (np.logaddexp(0, odds) - labels * odds)).sum() + (ridge * beta ** 2).sum() / 2)
+
+    beta = np.append(np.zeros(size), bias)
+    odds = odds_of(beta)
+    while steps > 0:
+        share = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        rest = -back(weight * (share - labels)) - ridge * beta
+        curve, first = weight * share * (1 - share), rest @ rest
+        if first < 1e-6 * len(held):
+            break
+        step, moved, along, left = np.zeros(size + 1), np.zeros(len(held)), rest, first
+        while steps > 0 and left > 0.01 * first:
+            ahead = odds_of(along)
+            bent = back(curve * ahead) + ridge * along
+            far = left / (along @ bent)
+            step, moved, rest = step + far * along, moved + far * ahead, rest - far * bent
+            left, before = rest @ rest, left
+            along, steps = rest + left / before * along, steps - 1
+        part, now = 1.0, loss(beta, odds)
+        while part > 1e-6 and loss(beta + part * step, odds + part * moved) > now:
+            part /= 2
+        beta, odds = beta + part * step, odds + part * moved
+    weights = np.zeros(1 << BITS, np.float32)
+    weights[frequent] = beta[:-1] * ratio
+    return ToxicityModel(weights, float(beta[-1]))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

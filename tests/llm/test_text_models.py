@@ -46,6 +46,17 @@ def test_toxicity_of_held_out_texts(spark):
     assert by_id(toxicity.score(labelled, one_class))[0].score < 0.5
 
 
+def test_toxicity_of_words_that_differ_in_long_parts_only(spark):
+    # Made-up insult; the calm texts hold all its parts of up to five letters in two other words.
+    r = random.Random(5)
+    rude = [k % 3 == 0 for k in range(300)]
+    rows = [(k, " ".join([*r.choices(WORDS["de"], k=30), *(("numbskull", "tumbskale") if bad else ("numbskale", "tumbskull"))]),
+             int(bad)) for k, bad in enumerate(rude)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    got = by_id(toxicity.score(labelled, toxicity.fit(labelled.where("doc_id < 200"))))
+    assert all((got[k].score >= 0.5) == rude[k] for k in range(200, 300))
+
+
 def test_quality_measures_equal_direct_counts(spark):
     r = random.Random(4)
     parts = ["a", "the", "of", "x#", "|", "é", "...", "\n", "\t", "  ", "long"]
