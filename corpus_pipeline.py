@@ -20,7 +20,10 @@ from groundwork.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language: NULL texts and texts without a letter."""
+    """Drop documents without a language: NULL texts and texts without a letter.
+
+    Where no document has a ``lang`` to learn from, those with a letter stay too.
+    """
     filters = language.fit(docs)
     rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
     kept = language.identify(rows, filters).where(F.col("lang_pred") != language.UNDETERMINED)

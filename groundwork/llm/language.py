@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from groundwork.llm.texts import grams, letters, per_text, thinned
 
-UNDETERMINED = "und"
+# ISO 639 codes: no language can be told from the text; the text has one that is not known.
+UNDETERMINED, UNKNOWN = "und", "mis"
 GRAM = 3
 
 
@@ -87,7 +88,8 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     the language's filter would let through. The highest corrected share wins,
     the first name in a tie; ``score`` is its part of the sum of all shares.
 
-    NULL texts and texts without a letter are ``und`` with score 0. If no
+    NULL texts and texts without a letter are ``und`` with score 0. Filters that
+    know no language give ``mis`` with score 0 for all other texts. If no
     trigram is known to any language, the first language is given with score 0.
     Rows with equal ids are judged each on its own.
     """
@@ -97,8 +99,10 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     def start():
         def of(text):
             points = letters(text or "")
-            if not names or (points == 32).all():
+            if (points == 32).all():
                 return UNDETERMINED, 0.0
+            if not names:
+                return UNKNOWN, 0.0
             places = _slots_of(_hashed(text), len(slots), hashes)
             held = slots[places[0]]
             for other in places[1:]:

@@ -27,7 +27,8 @@ def test_language_of_held_out_texts(spark):
     assert [(got[k].lang_pred, got[k].score) for k in (61, 62, 63)] == [("und", 0.0)] * 3
     assert got[64].lang_pred in WORDS and 0 <= got[64].score <= 1
     empty = language.fit(documents(spark, ["a"]).limit(0))
-    assert by_id(language.identify(documents(spark, ["words"]), empty))[1].lang_pred == "und"
+    got = by_id(language.identify(documents(spark, ["words", "12", None]), empty))
+    assert [got[k].lang_pred for k in (1, 2, 3)] == ["mis", "und", "und"]
 
 
 def test_toxicity_of_held_out_texts(spark):
