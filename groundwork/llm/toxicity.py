@@ -45,7 +45,8 @@ def fit(samples: DataFrame, per_class: int = 2000, least_texts: int = 10, penalt
     frequencies in the two classes, and a logistic regression with an L2
     ``penalty`` is fitted to the scaled features in at most ``steps`` passes over
     the texts; texts weigh as much as their class has been thinned. N-grams in fewer than ``least_texts`` of the texts
-    read are left out. Rows with a NULL label are ignored, NULL texts are
+    read are left out; where the smaller class has few texts, the limit is
+    3 % of that class if this is less, and at least 2. Rows with a NULL label are ignored, NULL texts are
     empty. With one class only, every text gets that class's prior.
     """
     known = samples.where(F.col("toxic").isin(0, 1)).select("doc_id", "text", "toxic")
@@ -61,6 +62,7 @@ def fit(samples: DataFrame, per_class: int = 2000, least_texts: int = 10, penalt
         return ToxicityModel(np.zeros(1 << BITS, np.float32), bias)
     drawn = np.array([(labels == 0).sum(), (labels == 1).sum()], float)
     weight = np.array([sizes[0], sizes[1]])[labels.astype(int)] / drawn[labels.astype(int)]
+    least_texts = min(least_texts, max(2, 0.03 * drawn.min()))
     return _regress([np.frombuffer(r.held, np.int32) for r in rows], labels, weight / weight.mean(),
                     bias, least_texts, penalty, steps)
 

@@ -58,6 +58,15 @@ def test_toxicity_of_words_that_differ_in_long_parts_only(spark):
     assert all((got[k].score >= 0.5) == rude[k] for k in range(200, 300))
 
 
+def test_toxicity_from_few_toxic_texts(spark):
+    # Made-up insult in eight of the texts to learn from.
+    r = random.Random(6)
+    rows = [(k, " ".join([*r.choices(WORDS["fr"], k=30), *["numbskull"] * (k % 10 == 0)]), int(k % 10 == 0)) for k in range(120)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    got = by_id(toxicity.score(labelled, toxicity.fit(labelled.where("doc_id < 80"))))
+    assert all((got[k].score >= 0.5) == (k % 10 == 0) for k in range(80, 120))
+
+
 def test_quality_measures_equal_direct_counts(spark):
     r = random.Random(4)
     parts = ["a", "the", "of", "x#", "|", "é", "...", "\n", "\t", "  ", "long"]
