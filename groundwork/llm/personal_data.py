@@ -28,6 +28,8 @@ TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|\s+|.", re.S)
 NUMBERS = re.compile(r"[(+]?[0-9](?:[][ ().-]{0,3}[0-9]){3,}+")
 AT = r"(?:\s?[(\[{]\s?at\s?[)\]}]\s?|\sat\s)"
 DOT = r"(?:\s?[(\[{]\s?dot\s?[)\]}]\s?|\sdot\s|\.)"
+# Every match of SPELT_MARK holds one of these; a plain search for it is cheaper.
+NEAR_AT = re.compile(r"[\s(\[{]at[\s)\]}]", re.I)
 SPELT_MARK = re.compile(rf"{AT}(?=[A-Za-z0-9-]{{1,63}}{DOT}[A-Za-z])", re.I)
 SPELT_EMAIL = re.compile(rf"[A-Za-z0-9][A-Za-z0-9._%+-]*{AT}[A-Za-z0-9-]+(?:{DOT}[A-Za-z0-9-]+)+", re.I)
 SPELT_IP = re.compile(r"[0-9]{1,3}(?:\s?\[\.\]\s?|\s\.\s)[0-9]{1,3}(?:\s?\[\.\]\s?|\s\.\s)[0-9]{1,3}"
@@ -93,6 +95,7 @@ def _describe(span: str, left: str, right: str) -> list[str]:
         ("fours-right", fours and luhn(digits)), ("fours-wrong", fours and not luhn(digits)), ("letters", re.search("[A-Za-z]", span)),
         ("date", re.match(r"(?:19|20)[0-9]{2}[-. ]?[0-9]{2}", span)),
         ("cut", re.search(r"[A-Za-z0-9][._%+-]?$", left) or re.match(r"[._%+-]?[A-Za-z0-9]", right)),
+        ("sentence", re.search(r"[a-z][.][A-Z][a-z]", span)),
         ("loose", span[0] in " .-)]" or span[-1] in " .-(["),
     ) if holds]
     return made
@@ -149,7 +152,8 @@ def _examples(count: int, seed: int) -> list[tuple[str, list[tuple[int, int, str
               lambda: f"978-{some(1)}-{some(2)}-{some(6)}-{some(1)}", lambda: f"20{some(2)}-12-1{some(1)} 1{some(1)}",
               lambda: " ".join(some(r.randint(1, 5)) for _ in range(5)), lambda: some(8), lambda: f"{some(4)} {some(4)}",
               lambda: f"{some(4)}-{some(4)}-{some(4)}-{some(4)}", lambda: f"{word()} at {word()}",
-              lambda: f"{word()} at {word()}. {word()}", lambda: f"[{some(2)}] [{some(4)}]"]
+              lambda: f"{word()} at {word()}. {word()}",
+              lambda: f"{word()} at {word()}.{word().capitalize()}", lambda: f"[{some(2)}] [{some(4)}]"]
     made = []
     for _ in range(count):
         text, spans = word() + " ", []
@@ -248,7 +252,7 @@ def altered_spans(text: str, taken: list[tuple[int, int, str]], weights: dict[st
     """
     near = [(m.start(), m.end()) for m in NUMBERS.finditer(text)
             if "[" in m[0] or " . " in m[0] or len(NO_DIGIT.sub("", m[0])) >= 7]
-    if any(x in text for x in ("at)", "at]", "at}", " dot ", "AT)", "AT]", "AT}", " DOT ")):
+    if NEAR_AT.search(text):
         near += [(max(0, m.start() - 64), m.end() + 96) for m in SPELT_MARK.finditer(text)]
     if not near:
         return []

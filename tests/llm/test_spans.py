@@ -54,6 +54,16 @@ def test_random_field_finds_spelt_out_data_and_leaves_plain_text(spark):
     assert all(got[k] == [] for k in (4, 5, 6, 7, 8))
 
 
+def test_random_field_finds_every_way_to_spell_at():
+    # Made-up addresses.
+    weights = personal_data.train()
+    for address in ("anna (At) example (Dot) com", "anna [ at ] example.com", "anna at example.com", "anna\tAT\texample.com"):
+        text = f"write to {address} today"
+        assert [(text[a:b], k) for a, b, k in personal_data.altered_spans(text, [], weights)] == [(address, "email")]
+    for text in ("look at home.Then go on", "he was at work.And so was she", "we met at noon. Then we left"):
+        assert personal_data.altered_spans(text, [], weights) == []
+
+
 def test_secret_patterns_equal_direct_search_and_random_strings_are_added(spark):
     # Made-up credentials.
     parts = ["token=", "secret : '", "PASSWORD", "Api_Key", "=", "AKIA", "ABCDEFGH1234", "0123456789abcdef", "é", " ", "\n", "x", '"']
