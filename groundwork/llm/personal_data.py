@@ -112,7 +112,7 @@ def _segments(text: str, start: int, end: int) -> tuple[int, list[tuple[int, int
         for j in range(i, min(len(tokens), i + LONGEST_TOKENS)):
             b, c = tokens[j]
             digits += c - b if text[b].isascii() and text[b].isdigit() else 0
-            marked = marked or text[b:c].lower() == "at" or text[b:c] == "["
+            marked = marked or text[b:c].lower() == "at" or text[b:c] == "[" or text[b - 1:c + 1] == " . "
             if digits > MOST_DIGITS:
                 break
             if (digits >= 7 or marked) and text[b].isalnum() and j > i:

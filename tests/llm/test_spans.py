@@ -64,6 +64,13 @@ def test_random_field_finds_every_way_to_spell_at():
         assert personal_data.altered_spans(text, [], weights) == []
 
 
+def test_random_field_finds_short_addresses_with_spaced_dots():
+    weights = personal_data.train()
+    for address in ("10 . 0 . 0 . 1", "8 . 8 . 8 . 8"):
+        text = f"ping {address} now"
+        assert [(text[a:b], k) for a, b, k in personal_data.altered_spans(text, [], weights)] == [(address, "ip")]
+
+
 def test_secret_patterns_equal_direct_search_and_random_strings_are_added(spark):
     # Made-up credentials.
     parts = ["token=", "secret : '", "PASSWORD", "Api_Key", "=", "AKIA", "ABCDEFGH1234", "0123456789abcdef", "é", " ", "\n", "x", '"']
