@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundwork.llm import contamination, language, packing, personal_data, quality_rules, secret_scan, simhash, toxicity, url_rules, web_archive
+from groundwork.llm import (contamination, language, packing, personal_data, quality_rules, search, secret_scan, sharding,
+                            simhash, toxicity, url_rules, web_archive)
 from groundwork.session import fresh_subdir
 from groundwork.sources.tables import read_table
 
@@ -102,3 +103,17 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Which words of each document also stand in a benchmark item, ten in a row."""
     return contamination.overlap(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents to eight shards of nearly equal bytes, and list where each one stands."""
+    shards = sharding.write(read_table(spark, root, "documents"), f"{fresh_subdir(spark, 'shards')}/docs", shards=8)
+    text = F.coalesce("record.text", F.lit(""))
+    return shards.select(
+        "record.doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return search.top_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)
