@@ -18,25 +18,20 @@ from pyspark.sql import functions as F
 
 from groundwork.functions.dates import as_date, days_between
 from groundwork.functions.numeric import mean, ratio, to_whole
-from groundwork.operators.joins import hot_keys, salted_join
 from groundwork.schemas import ENRICHED, WHOLE
 
 LABOR_RATE = 50  # currency units per hour worked
 
 
 def enrich_activities(activities: DataFrame, projects: DataFrame, contractors: DataFrame,
-                      materials: DataFrame, labor_rate: int = LABOR_RATE,
-                      hot: dict[str, DataFrame] | None = None) -> DataFrame:
+                      materials: DataFrame, labor_rate: int = LABOR_RATE) -> DataFrame:
     """Wide fact: every activity with its project, contractor and current material price.
 
     Inputs are deduplicated base rows with non-NULL keys. Inner joins drop
-    activities whose foreign key is NULL or unknown. Projects and contractors
-    that hold a large share of the activities are spread over several tasks
-    by salting (see :mod:`groundwork.operators.joins`); the material catalogue
-    and the join strategy otherwise are left to adaptive execution, which
-    broadcasts a dimension only after measuring it. ``hot`` maps
-    ``project_id`` and ``contractor_id`` to their hot keys; when absent they
-    are counted from ``activities`` (cheap when it is a stored table).
+    activities whose foreign key is NULL or unknown. The joins are left to
+    adaptive execution: it broadcasts a dimension only after measuring it, and
+    otherwise splits the partition of a project or contractor that holds a
+    large share of the activities over several tasks.
     """
     a = activities.select("activity_id", "project_id", "contractor_id", "material_id",
                           "activity_type", "quantity", "activity_date", "hours_worked", "cost")
@@ -45,11 +40,7 @@ def enrich_activities(activities: DataFrame, projects: DataFrame, contractors: D
                         F.col("location").alias("project_location"), "client_name", "architect")
     c = contractors.select("contractor_id", "contractor_name", "contractor_type")
     m = materials.select("material_id", "material_name", "material_category", "unit_price", "unit")
-    if hot is None:
-        hot = {k: hot_keys(activities, k) for k in ("project_id", "contractor_id")}
-    joined = salted_join(a, p, "project_id", hot["project_id"], "activity_id")
-    joined = salted_join(joined, c, "contractor_id", hot["contractor_id"], "activity_id")
-    joined = joined.join(m, "material_id")
+    joined = a.join(p, "project_id").join(c, "contractor_id").join(m, "material_id")
     return joined.select(
         "activity_id", "project_id", "project_name", "project_type", "project_status",
         "contractor_id", "contractor_name", "contractor_type",
@@ -61,26 +52,58 @@ def enrich_activities(activities: DataFrame, projects: DataFrame, contractors: D
     ).select(*[F.col(f.name).cast(f.dataType) for f in ENRICHED.fields])
 
 
+# What each analytics table adds up from the fact: keys of the groups, then measures.
+PROJECT_TALLY = (("project_id", "activity_day"), ("total_material_cost", "labor_cost", "cost"))
+CONTRACTOR_TALLY = (("contractor_id", "project_id"), ("hours_worked", "cost"))
+MATERIAL_TALLY = (("material_id", "project_id", "activity_type"), ("quantity", "total_material_cost"))
+
+
+def tally(enriched: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...]) -> DataFrame:
+    """Rows, sums and numbers of non-NULL values per group: ``n``, each measure, ``<measure>_n``.
+
+    Tallies can be added and subtracted. Rows with a column ``sign`` of -1 are
+    taken back out; a group whose ``n`` falls to 0 is gone.
+    """
+    rows = enriched.withColumn("activity_day", F.to_date("activity_date"))
+    sign = F.col("sign") if "sign" in rows.columns else F.lit(1)
+    sums = [F.sum(sign).cast("bigint").alias("n")]
+    for m in measures:
+        sums += [F.coalesce(F.sum(sign * F.col(m)), F.lit(0)).cast(WHOLE).alias(m),
+                 F.coalesce(F.sum(F.when(F.col(m).isNotNull(), sign)), F.lit(0)).cast("bigint").alias(f"{m}_n")]
+    return rows.groupBy(*keys).agg(*sums)
+
+
+def add_tallies(tallies: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row per group from several tallies of the same layout, without groups that have no rows left."""
+    sums = [F.sum(c).cast(tallies.schema[c].dataType).alias(c) for c in tallies.columns if c not in keys]
+    return tallies.groupBy(*keys).agg(*sums).where(F.col("n") != 0)
+
+
+def _total(measure: str):
+    """A measure's sum over tallies; NULL if it has no values."""
+    return F.when(F.sum(f"{measure}_n") > 0, F.sum(measure)).alias(measure)
+
+
 def project_cost_analysis(projects: DataFrame, enriched: DataFrame) -> DataFrame:
     """Cost and budget use per project."""
-    per_project = enriched.groupBy("project_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("total_material_cost").alias("total_material_cost"),
-        F.sum("labor_cost").alias("total_labor_cost"),
-        F.sum("cost").alias("total_cost"),
-        F.count("cost").alias("_cost_n"),
-    )
+    return project_costs(projects, tally(enriched, ("project_id",), PROJECT_TALLY[1]))
+
+
+def project_costs(projects: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Cost and budget use per project, from tallies that hold :data:`PROJECT_TALLY`'s measures."""
+    per_project = tallies.groupBy("project_id").agg(
+        F.sum("n").alias("_n"), _total("total_material_cost"), _total("labor_cost"), _total("cost"), F.sum("cost_n").alias("_cost_n"))
     j = projects.join(per_project, "project_id", "left")
     return j.select(
         "project_id", "project_name", "project_type", "project_status",
         to_whole(F.coalesce(F.col("_n"), F.lit(0))).alias("total_activities"),
         to_whole("total_material_cost").alias("total_material_cost"),
-        to_whole("total_labor_cost").alias("total_labor_cost"),
-        to_whole("total_cost").alias("total_cost"),
+        to_whole("labor_cost").alias("total_labor_cost"),
+        to_whole("cost").alias("total_cost"),
         to_whole("budget").alias("project_budget"),
-        ratio("total_cost", "budget", 100).alias("budget_utilization_percentage"),
-        ratio("total_cost", "square_feet", 1).alias("cost_per_sqft"),
-        mean("total_cost", "_cost_n").alias("avg_activity_cost"),
+        ratio("cost", "budget", 100).alias("budget_utilization_percentage"),
+        ratio("cost", "square_feet", 1).alias("cost_per_sqft"),
+        mean("cost", "_cost_n").alias("avg_activity_cost"),
         F.col("start_date").alias("project_start_date"),
         "estimated_completion", "location", "client_name",
     )
@@ -88,26 +111,24 @@ def project_cost_analysis(projects: DataFrame, enriched: DataFrame) -> DataFrame
 
 def contractor_performance(contractors: DataFrame, enriched: DataFrame,
                            projects: DataFrame) -> DataFrame:
-    """Workload, cost rates and completion per contractor.
+    """Workload, cost rates and completion per contractor."""
+    return contractor_work(contractors, tally(enriched, *CONTRACTOR_TALLY), projects)
+
+
+def contractor_work(contractors: DataFrame, pairs: DataFrame, projects: DataFrame) -> DataFrame:
+    """Workload, cost rates and completion per contractor, from the tallies of its projects.
 
     Project status comes from the current project table, not the fact's copy.
-    The fact is first reduced to (contractor, project) pairs, so the distinct
-    counts become plain counts and no row-multiplying expansion is needed.
+    There is one tally per contractor and project, so the distinct counts are
+    plain counts and no row-multiplying expansion is needed.
     """
-    pairs = enriched.groupBy("contractor_id", "project_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("hours_worked").alias("_hours"),
-        F.sum("cost").alias("_cost"),
-        F.count("cost").alias("_cost_n"),
-    )
     status = projects.select("project_id", F.col("project_status").alias("_status"))
     pairs = pairs.join(status, "project_id", "left")
     per_contractor = pairs.groupBy("contractor_id").agg(
         F.count("project_id").alias("_projects"),
-        F.sum("_n").alias("_n"),
-        F.sum("_hours").alias("total_hours_worked"),
-        F.sum("_cost").alias("total_cost"),
-        F.sum("_cost_n").alias("_cost_n"),
+        F.sum("n").alias("_n"),
+        _total("hours_worked"), _total("cost"),
+        F.sum("cost_n").alias("_cost_n"),
         F.count(F.when(F.col("_status") == "Completed", F.col("project_id"))).alias("_done"),
         F.count(F.when(F.col("_status") == "In Progress", F.col("project_id"))).alias("_open"),
     )
@@ -117,10 +138,10 @@ def contractor_performance(contractors: DataFrame, enriched: DataFrame,
         "contractor_id", "contractor_name", "contractor_type",
         to_whole(F.coalesce("_projects", zero)).alias("total_projects"),
         to_whole(F.coalesce("_n", zero)).alias("total_activities"),
-        to_whole("total_hours_worked").alias("total_hours_worked"),
-        to_whole("total_cost").alias("total_cost"),
-        ratio("total_cost", "total_hours_worked", 1).alias("avg_cost_per_hour"),
-        mean("total_cost", "_cost_n").alias("avg_activity_cost"),
+        to_whole("hours_worked").alias("total_hours_worked"),
+        to_whole("cost").alias("total_cost"),
+        ratio("cost", "hours_worked", 1).alias("avg_cost_per_hour"),
+        mean("cost", "_cost_n").alias("avg_activity_cost"),
         to_whole(F.coalesce("_done", zero)).alias("projects_completed"),
         to_whole(F.coalesce("_open", zero)).alias("projects_in_progress"),
         ratio(F.coalesce("_done", zero), F.coalesce("_projects", zero), 100)
@@ -131,51 +152,54 @@ def contractor_performance(contractors: DataFrame, enriched: DataFrame,
 
 
 def material_usage_analysis(materials: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Consumption per material and its share of all activities.
+    """Consumption per material and its share of all activities."""
+    return material_usage(materials, tally(enriched, *MATERIAL_TALLY))
+
 
-    The share's denominator is the fact's row count, the sum of the
-    per-material counts (every fact row has a material), taken as a scalar
-    subquery over the small per-material result instead of a second pass over
-    the fact. The most frequent activity type is the statistical mode, ties
-    going to the lowest value.
+def material_usage(materials: DataFrame, uses: DataFrame) -> DataFrame:
+    """Consumption per material, from one tally per material, project and activity type.
+
+    The share's denominator is the fact's row count, the sum of all tallies
+    (every fact row has a material). The most frequent activity type comes
+    from the same tallies, ties going to the lowest value.
     """
-    per_material = enriched.groupBy("material_id").agg(
-        F.sum("quantity").alias("total_quantity_used"),
-        F.count("quantity").alias("_qty_n"),
-        F.sum("total_material_cost").alias("total_cost"),
-        F.count_distinct("project_id").alias("_projects"),
-        F.count(F.lit(1)).alias("_n"),
-        F.mode("activity_type", deterministic=True).alias("most_used_in_activity_type"),
-    )
-    total = per_material.select(F.coalesce(F.sum("_n"), F.lit(0))).scalar()
-    j = materials.join(per_material, "material_id", "left")
+    per_material = uses.groupBy("material_id").agg(
+        F.sum("n").alias("_n"), _total("quantity"), F.sum("quantity_n").alias("_qty_n"), _total("total_material_cost"))
+    projects = uses.select("material_id", "project_id").distinct().groupBy("material_id").agg(F.count("project_id").alias("_projects"))
+    types = (uses.where("activity_type is not null").groupBy("material_id", "activity_type").agg(F.sum("n").alias("_times"))
+                 .groupBy("material_id").agg(F.min(F.struct(-F.col("_times"), "activity_type"))["activity_type"].alias("_type")))
+    total = uses.select(F.coalesce(F.sum("n"), F.lit(0))).scalar()
+    j = (materials.join(per_material, "material_id", "left").join(projects, "material_id", "left")
+                  .join(types, "material_id", "left"))
     zero = F.lit(0)
     return j.select(
         "material_id", "material_name", "material_category",
-        to_whole("total_quantity_used").alias("total_quantity_used"),
-        to_whole("total_cost").alias("total_cost"),
+        to_whole("quantity").alias("total_quantity_used"),
+        to_whole("total_material_cost").alias("total_cost"),
         to_whole("unit_price").alias("avg_unit_price"),
         to_whole(F.coalesce("_projects", zero)).alias("total_projects_used"),
         to_whole(F.coalesce("_n", zero)).alias("total_activities_used"),
         ratio(F.coalesce("_n", zero), total, 100).alias("usage_frequency_percentage"),
-        "most_used_in_activity_type",
-        mean("total_quantity_used", "_qty_n").alias("avg_quantity_per_activity"),
+        F.col("_type").alias("most_used_in_activity_type"),
+        mean("quantity", "_qty_n").alias("avg_quantity_per_activity"),
         "unit",
     )
 
 
 def project_timeline_analysis(projects: DataFrame, enriched: DataFrame,
                               as_of: dt.date | str) -> DataFrame:
-    """Duration, time left, schedule variance and pace per project on ``as_of``.
+    """Duration, time left, schedule variance and pace per project on ``as_of``."""
+    return project_timeline(projects, tally(enriched, PROJECT_TALLY[0], ()), as_of)
+
+
+def project_timeline(projects: DataFrame, tallies: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Duration, time left, schedule variance and pace per project, from tallies of its days.
 
     As in the source system these are coarse: a project counts as 100 %
     complete once it has any activity, a finished project has zero variance
     and its actual completion is its estimate.
     """
-    per_project = enriched.groupBy("project_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max("activity_date").alias("_last"),
-    )
+    per_project = tallies.groupBy("project_id").agg(F.sum("n").alias("_n"), F.max("activity_day").alias("_last"))
     return timeline_columns(projects.join(per_project, "project_id", "left"), as_of)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundwork.operators import marts
-from groundwork.operators.joins import hot_keys
 from groundwork.operators.versions import base_rows, conform, dedup_drop_all, dedup_table, surplus_versions
 from groundwork.schemas import BASE_TABLES
 from groundwork.sources.tables import read_table
@@ -30,24 +29,13 @@ def base_tables(spark: SparkSession, root: str, before: dt.datetime | None = Non
     return {t: base_rows(raw(spark, root, t, before), t) for t in BASE_TABLES}
 
 
-def hot_foreign_keys(spark: SparkSession, root: str, before: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """Projects and contractors holding a large share of the raw activity rows.
-
-    Counted from one-column scans of the raw table, so finding them costs a
-    pruned read and a map-side-combined count, not a second dedup.
-    """
-    rows = raw(spark, root, "activities", before)
-    return {k: hot_keys(rows, k) for k in ("project_id", "contractor_id")}
-
-
-def enriched_from_base(base: dict[str, DataFrame], hot: dict[str, DataFrame] | None = None) -> DataFrame:
-    return marts.enrich_activities(base["activities"], base["projects"],
-                                   base["contractors"], base["materials"], hot=hot)
+def enriched_from_base(base: dict[str, DataFrame]) -> DataFrame:
+    return marts.enrich_activities(base["activities"], base["projects"], base["contractors"], base["materials"])
 
 
 def enriched(spark: SparkSession, root: str, before: dt.datetime | None = None) -> DataFrame:
     """The wide fact over the deduplicated base tables."""
-    return enriched_from_base(base_tables(spark, root, before), hot_foreign_keys(spark, root, before))
+    return enriched_from_base(base_tables(spark, root, before))
 
 
 # -- deduplicated base tables -------------------------------------------------
@@ -86,19 +74,19 @@ def enriched_activities(spark: SparkSession, root: str) -> DataFrame:
 
 def project_cost_analysis(spark: SparkSession, root: str) -> DataFrame:
     base = base_tables(spark, root)
-    return marts.project_cost_analysis(base["projects"], enriched_from_base(base, hot_foreign_keys(spark, root)))
+    return marts.project_cost_analysis(base["projects"], enriched_from_base(base))
 
 
 def contractor_performance(spark: SparkSession, root: str) -> DataFrame:
     base = base_tables(spark, root)
-    return marts.contractor_performance(base["contractors"], enriched_from_base(base, hot_foreign_keys(spark, root)), base["projects"])
+    return marts.contractor_performance(base["contractors"], enriched_from_base(base), base["projects"])
 
 
 def material_usage_analysis(spark: SparkSession, root: str) -> DataFrame:
     base = base_tables(spark, root)
-    return marts.material_usage_analysis(base["materials"], enriched_from_base(base, hot_foreign_keys(spark, root)))
+    return marts.material_usage_analysis(base["materials"], enriched_from_base(base))
 
 
 def project_timeline_analysis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     base = base_tables(spark, root)
-    return marts.project_timeline_analysis(base["projects"], enriched_from_base(base, hot_foreign_keys(spark, root)), as_of)
+    return marts.project_timeline_analysis(base["projects"], enriched_from_base(base), as_of)

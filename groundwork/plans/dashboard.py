@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from groundwork.operators import marts, reports
-from groundwork.plans.base import DEFAULT_AS_OF, base_tables, enriched, enriched_from_base, hot_foreign_keys
+from groundwork.plans.base import DEFAULT_AS_OF, base_tables, enriched, enriched_from_base
 
 # First and last day of the data span covered by the daily KPI series.
 SPAN_START = dt.date(2023, 1, 1)
@@ -16,22 +16,22 @@ SPAN_END = dt.date(2024, 12, 31)
 
 def _costs(spark, root):
     base = base_tables(spark, root)
-    return marts.project_cost_analysis(base["projects"], enriched_from_base(base, hot_foreign_keys(spark, root)))
+    return marts.project_cost_analysis(base["projects"], enriched_from_base(base))
 
 
 def _performance(spark, root):
     base = base_tables(spark, root)
-    return marts.contractor_performance(base["contractors"], enriched_from_base(base, hot_foreign_keys(spark, root)), base["projects"])
+    return marts.contractor_performance(base["contractors"], enriched_from_base(base), base["projects"])
 
 
 def _usage(spark, root):
     base = base_tables(spark, root)
-    return marts.material_usage_analysis(base["materials"], enriched_from_base(base, hot_foreign_keys(spark, root)))
+    return marts.material_usage_analysis(base["materials"], enriched_from_base(base))
 
 
 def _timeline(spark, root, as_of=DEFAULT_AS_OF):
     base = base_tables(spark, root)
-    return marts.project_timeline_analysis(base["projects"], enriched_from_base(base, hot_foreign_keys(spark, root)), as_of)
+    return marts.project_timeline_analysis(base["projects"], enriched_from_base(base), as_of)
 
 
 def _enriched(spark, root):
@@ -108,7 +108,7 @@ def contractor_rank_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     base = base_tables(spark, root)
-    e = enriched_from_base(base, hot_foreign_keys(spark, root))
+    e = enriched_from_base(base)
     return reports.mart_reconciliation(
         e, marts.project_cost_analysis(base["projects"], e),
         marts.contractor_performance(base["contractors"], e, base["projects"]),
@@ -127,7 +127,7 @@ def dashboard_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     from groundwork.session import fresh_subdir
     out = fresh_subdir(spark, "dashboard")
     base = base_tables(spark, root)
-    enriched_from_base(base, hot_foreign_keys(spark, root)).write.parquet(f"{out}/enriched_activities")
+    enriched_from_base(base).write.parquet(f"{out}/enriched_activities")
     e = spark.read.parquet(f"{out}/enriched_activities")
     tables = {"enriched_activities": e}
     for name, df in {
@@ -147,4 +147,4 @@ def contractor_monthly_workload(spark: SparkSession, root: str) -> DataFrame:
 
 def project_budget_burn(spark: SparkSession, root: str) -> DataFrame:
     base = base_tables(spark, root)
-    return reports.project_budget_burn(enriched_from_base(base, hot_foreign_keys(spark, root)), base["projects"])
+    return reports.project_budget_burn(enriched_from_base(base), base["projects"])

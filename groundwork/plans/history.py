@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from groundwork.operators import history, marts
 from groundwork.operators.backfill import timeline_month_end_backfill as _backfill
 from groundwork.operators.versions import conform
-from groundwork.plans.base import base_tables, enriched, enriched_from_base, hot_foreign_keys, raw
+from groundwork.plans.base import base_tables, enriched, enriched_from_base, raw
 from groundwork.schemas import BASE_TABLES
 
 # Month ends covered by the timeline backfill.
@@ -62,6 +62,6 @@ def project_cost_change(spark: SparkSession, root: str, cut: dt.datetime = LATES
     states = []
     for before in (cut, None):
         base = base_tables(spark, root, before)
-        fact = enriched_from_base(base, hot_foreign_keys(spark, root, before))
+        fact = enriched_from_base(base)
         states.append(marts.project_cost_analysis(base["projects"], fact))
     return marts.project_cost_change(*states)

@@ -76,7 +76,7 @@ def landing_schema(table: str) -> T.StructType:
     fields = []
     for field in STORED[table].fields:
         name = "update_at" if field.name == "updated_at" else field.name
-        dtype = T.DecimalType(38, 6) if field.name in AMOUNTS[table] else field.dataType
+        dtype = T.DecimalType(38, 18) if field.name in AMOUNTS[table] else field.dataType
         fields.append(T.StructField(name, dtype, True))
     return T.StructType(fields)
 

@@ -160,22 +160,6 @@ def test_components_join_a_chain(spark):
     assert got["y"] == ("y", 1, 1)
 
 
-def test_salted_join_equals_plain_join(spark):
-    from groundwork.operators.joins import hot_keys, salted_join
-    # Made-up rows for the test: key "k0" holds most rows, plus a NULL key and an unknown key.
-    fact = spark.createDataFrame([(f"a{i}", "k0" if i % 4 else f"k{i % 7}") for i in range(400)]
-                                 + [("n1", None), ("u1", "zz")], "id string, k string")
-    dim = spark.createDataFrame([(f"k{i}", f"name{i}") for i in range(7)], "k string, name string")
-    hot = hot_keys(fact, "k", fraction=0.1, partitions=40)
-    k0_rows = sum(1 for i in range(400) if i % 4 or i % 7 == 0)
-    assert [(r.k, r._tasks) for r in hot.collect()] == [("k0", math.ceil(k0_rows * 40 / 402))]
-    for how in ("inner", "left"):
-        got = sorted(salted_join(fact, dim, "k", hot, "id", how=how, min_buckets=8).collect(), key=str)
-        want = sorted(fact.join(dim, "k", how).select("k", "id", "name").collect(), key=str)
-        assert sorted(map(lambda r: (r.k, r.id, r.name), got), key=str) == \
-            sorted(map(lambda r: (r.k, r.id, r.name), want), key=str)
-
-
 def test_long_chain_with_falling_ids_is_one_component(spark):
     n = 200
     rows = [(f"c{n - i + d:04d}", f"p{i:04d}") for i in range(n - 1) for d in (0, -1)]
