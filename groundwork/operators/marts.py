@@ -65,12 +65,12 @@ def tally(enriched: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...])
     taken back out; a group whose ``n`` falls to 0 is gone.
     """
     rows = enriched.withColumn("activity_day", F.to_date("activity_date"))
-    sign = F.col("sign") if "sign" in rows.columns else F.lit(1)
-    sums = [F.sum(sign).cast("bigint").alias("n")]
+    sign = "sign" if "sign" in rows.columns else "1"
+    sums = [f"cast(sum({sign}) as bigint) as n"]
     for m in measures:
-        sums += [F.coalesce(F.sum(sign * F.col(m)), F.lit(0)).cast(WHOLE).alias(m),
-                 F.coalesce(F.sum(F.when(F.col(m).isNotNull(), sign)), F.lit(0)).cast("bigint").alias(f"{m}_n")]
-    return rows.groupBy(*keys).agg(*sums)
+        sums += [f"cast(coalesce(sum({sign} * {m}), 0) as decimal(38,0)) as {m}",
+                 f"cast(coalesce(sum(if({m} is null, null, {sign})), 0) as bigint) as {m}_n"]
+    return rows.groupBy(*keys).agg(*map(F.expr, sums))
 
 
 def add_tallies(tallies: DataFrame, keys: tuple[str, ...]) -> DataFrame:

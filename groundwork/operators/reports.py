@@ -276,3 +276,36 @@ def project_budget_burn(enriched: DataFrame, projects: DataFrame) -> DataFrame:
     return j.select("project_id", "activity_month", "month_cost", "cumulative_cost",
                     F.col("budget").alias("project_budget"),
                     ratio("cumulative_cost", "budget", 100).alias("cumulative_utilization_percentage"))
+
+
+IDLE_STATUSES = ("Planning", "On Hold", "Completed", "Cancelled")
+
+
+def inactive_project_work(enriched: DataFrame, periods: DataFrame) -> DataFrame:
+    """Activities whose project had a status in :data:`IDLE_STATUSES` at that time.
+
+    ``periods`` are :func:`groundwork.operators.history.status_periods`. Only
+    the status on the activity's date counts, not the current one. Activities
+    without a date, or before their project's first period, are left out.
+    """
+    idle = periods.where(F.col("project_status").isin(*IDLE_STATUSES)).select(
+        "project_id", F.col("project_status").alias("status_then"), F.col("valid_from").alias("status_since"), "valid_to")
+    then = (F.col("activity_date") >= F.col("status_since")) & (F.col("valid_to").isNull() | (F.col("activity_date") < F.col("valid_to")))
+    return enriched.select("activity_id", "project_id", "contractor_id", "activity_date", "cost").join(
+        idle, "project_id").where(then).select(
+        "activity_id", "project_id", "contractor_id", "activity_date", "cost", "status_then", "status_since")
+
+
+def suspected_double_entries(enriched: DataFrame) -> DataFrame:
+    """Activities that were probably entered twice under different ids.
+
+    Entries are alike if project, contractor, material, type and calendar day
+    are equal; amounts and the time of day may differ. Groups are counted
+    before the join, so a large one is never gathered in one task.
+    """
+    alike = ["project_id", "contractor_id", "material_id", "activity_type", "activity_day"]
+    rows = enriched.withColumn("activity_day", F.to_date("activity_date")).select("activity_id", *alike, "cost").where(
+        "activity_type is not null and activity_day is not null")
+    groups = rows.groupBy(*alike).agg(F.min("activity_id").alias("first_activity_id"), F.count(F.lit(1)).alias("entries"))
+    return rows.join(groups.where("entries > 1"), alike).select(
+        "activity_id", "first_activity_id", "entries", "activity_day", "cost")
