@@ -20,6 +20,8 @@ KINDS = ("assign", "access", "hex", "random")
 
 # Strings this long are compared by the models; shorter ones carry too little evidence.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# Strings of fewer different characters are rules, blanks or padding, not keys.
+LEAST_DIFFERENT = 6
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SIDE = len(ALPHABET) + 1
 
@@ -34,19 +36,25 @@ def samples(docs: DataFrame, texts: int = 2000, strings: int = 4000) -> DataFram
     """Labelled strings, ``value`` and ``is_random``, to train on.
 
     Ordinary ones are the words of about ``texts`` documents, as written, in
-    upper case and joined to their neighbours by ``_`` as identifiers are.
-    Random ones are ``strings`` hash values each in base64 and hexadecimal.
+    upper case, and joined to their neighbours as in identifiers, in titles
+    within URLs and in paths; ``strings`` numbers and as many dates and rules of
+    one character also belong there. Random ones are ``strings`` hash values each in base64 and hexadecimal.
     """
     n = docs.count()
     draw = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) / float(1 << 30)
     words = docs.where(draw < min(1.0, texts / max(1, n))).select(
         F.expr(r"regexp_extract_all(text, '(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z0-9_-]{2,19}(?![A-Za-z0-9+/_=-])', 0)").alias("words"))
     plain = words.select(F.explode(F.expr("""flatten(transform(words, (w, i) -> array(
-        w, upper(w), concat_ws('_', w, get(words, i + 1)))))""")).alias("value"))
+        w, upper(w), concat_ws('_', w, get(words, i + 1)), concat(w, initcap(get(words, i + 1))), lower(concat_ws('-', w, get(words, i + 1), get(words, i + 2))),
+        concat('/', concat_ws('/', lower(w), get(words, i + 1)), i, '/'))))""")).alias("value"))
+    numbers = docs.sparkSession.range(strings).select(F.explode(F.expr("""array(cast(abs(xxhash64(id)) as string),
+        repeat(substring('-_=/+', cast(id % 5 as int) + 1, 1), 20),
+        date_format(date_add(date'1990-01-01', cast(id % 15000 as int)), '/yyyy/MM/dd/'),
+        date_format(date_add(date'1990-01-01', cast(id % 15000 as int)), 'yyyy-MM-dd_HH-mm-ss'))""")).alias("value"))
     digest = docs.sparkSession.range(strings).select(F.sha2(F.col("id").cast("string"), 256).alias("digest"))
     random = digest.select(F.explode(F.array(
         F.regexp_replace(F.base64(F.unhex("digest")), "=+$", ""), F.substring("digest", 1, 40))).alias("value"))
-    return plain.withColumn("is_random", F.lit(False)).union(random.withColumn("is_random", F.lit(True)))
+    return plain.union(numbers).withColumn("is_random", F.lit(False)).union(random.withColumn("is_random", F.lit(True)))
 
 
 def _code(c: str) -> str:
@@ -91,14 +99,15 @@ def _spans(pattern: str, kind: str) -> Column:
         cast(array() as array<struct<start: int, end: int, kind: string, value: string>>))""")
 
 
-def find(docs: DataFrame, model: MarkovRatio, least_ratio: float = 12.0) -> DataFrame:
+def find(docs: DataFrame, model: MarkovRatio, least_ratio: float = 12.0, least_mean: float = 2.0) -> DataFrame:
     """Return ``doc_id`` and its ``found`` spans for every row of ``docs`` (``doc_id, text``).
 
     Each span has ``start``, ``end`` (exclusive, in code points), ``kind`` and
     ``plain``: true for the fixed patterns ``assign``, ``access`` and ``hex``,
     false for ``random``: strings of 20 characters or more, apart from the
     pattern spans, whose log-likelihood ratio under the two models exceeds
-    ``least_ratio``. They are sorted by start, then by kind in that order.
+    ``least_ratio`` in all and ``least_mean`` for each character, so that
+    length alone makes no string suspicious. They are sorted by start, then by kind in that order.
 
     Everything is a projection of each row; nothing is shuffled. NULL and
     empty texts have no spans; repeated rows are each searched alike.
@@ -114,7 +123,8 @@ def find(docs: DataFrame, model: MarkovRatio, least_ratio: float = 12.0) -> Data
     ratio = f"""aggregate(sequence(2, length(s.value)), 0D, (sum, i) -> sum + get({steps},
         {_code('substring(s.value, i - 1, 1)')} * {SIDE} + {_code('substring(s.value, i, 1)')}))"""
     random = F.expr(f"""filter(strings, s -> not exists(spans, p -> p.start < s.end and p.end > s.start)
-        and {ratio} > {least_ratio}D)""")
+        and size(array_distinct(split(s.value, ''))) >= {LEAST_DIFFERENT}
+        and {ratio} > greatest({least_ratio}D, {least_mean}D * length(s.value)))""")
     order = " ".join(f"when '{kind}' then {k}" for k, kind in enumerate(KINDS))
     found = plain.select("doc_id", F.concat("spans", random).alias("spans"))
     return found.select("doc_id", F.expr(f"""transform(

@@ -87,3 +87,18 @@ def test_secret_patterns_equal_direct_search_and_random_strings_are_added(spark)
     clean = by_id(secret_scan.redact(docs, model))
     assert clean[153].text == "see [secret] for more" and clean[151].text is None and clean[154].text == texts[153]
     assert clean[153].found == "x" and secret_scan.find(docs.limit(0), model).count() == 0
+
+
+def test_ordinary_long_strings_stay_and_random_ones_go(spark):
+    words = "The quick brown fox jumps over the lazy dog while international handlers settle in hidden valleys about project archives"
+    model = secret_scan.train(secret_scan.samples(documents(spark, [words, words.lower()] * 100)))
+    plain = ["Name: ____________________ Date: x", "see https://example.org/en/2024/05/17/how-to-bake-bread", "z" * 100_000,
+             "path /usr/local/lib/python3/site-packages/foo", "call 00000000000000000000 or 98079157628044912233 now",
+             "-" * 40 + " =======================", "src/main/java/com/example/project/service/handlers", None, ""]
+    # Made-up keys.
+    r = random.Random(11)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(r.choice(letters) for _ in range(r.randint(20, 60))) for _ in range(60)]
+    got = by_id(secret_scan.redact(documents(spark, [*plain, *[f"use {k} here" for k in keys]]), model))
+    assert [got[k].text for k in range(1, len(plain) + 1)] == plain
+    assert sum(got[k].text == "use [secret] here" for k in range(len(plain) + 1, len(got) + 1)) >= 58
