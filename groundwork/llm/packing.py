@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import json
-import math
 import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,12 @@ def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+@cache
+def _id_bytes(path: str) -> int:
+    """Bytes that each of the tokenizer's ids needs, 2 or 4."""
+    return 2 if max(_tokenizer(path).get_vocab().values()) < 1 << 16 else 4
+
+
 def _byte_letters() -> dict[int, int]:
     """The character by which byte-level vocabularies write each byte: itself if visible, else one from 256 on."""
     hidden = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
@@ -66,19 +72,21 @@ class WordEncoder:
         self.tokenizer, self.remembered = _tokenizer(path), remembered
         self.known: dict[str, bytes] = {}
         self.model, self.pieces = self.tokenizer.model, _split_pattern(path)
-        self.letters = _byte_letters()
+        self.letters, self.width = _byte_letters(), _id_bytes(path)
         self.marks = [*SEPARATORS, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
 
     def _piece(self, piece: str) -> bytes:
         if piece not in self.known:
             written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
-            self.known[piece] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(written)])
+            self.known[piece] = b"".join([t.id.to_bytes(self.width, "little") for t in self.model.tokenize(written)])
         return self.known[piece]
 
     def _learn(self, words: list[str]) -> None:
         other = []
         for word in words:
-            if self.pieces and SIMPLE.fullmatch(word):
+            if self.pieces and word.isascii() and word.isalpha():
+                self.known[word] = self._piece(word.lower())
+            elif self.pieces and SIMPLE.fullmatch(word):
                 found = self.pieces.findall(word.lower())
                 self.known[word] = self._piece(found[0]) if len(found) == 1 else b"".join(map(self._piece, found))
             else:
@@ -86,12 +94,12 @@ class WordEncoder:
         for k in range(0, len(other), 10_000):
             part = other[k:k + 10_000]
             for word, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(made.ids, "<u4").tobytes()
+                self.known[word] = np.array(made.ids, f"<u{self.width}").tobytes()
 
     def __call__(self, text: str) -> bytes:
-        """The ids as unsigned 32-bit little-endian integers."""
+        """The ids as unsigned little-endian integers of ``width`` bytes."""
         if any(mark in text for mark in self.marks):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
         words = text.split()
         if len(self.known) > self.remembered:
             self.known.clear()
@@ -99,27 +107,22 @@ class WordEncoder:
         return b"".join([self.known[w] for w in words])
 
 
-def hilbert_key(axes: list[int], bits: int = AXIS_BITS) -> int:
-    """The position of an integer point on the Hilbert curve through a cube of ``2 ** bits`` a side."""
-    x = list(axes)
-    top = 1 << bits - 1
-    q = top
-    while q > 1:
+def hilbert_key(axes, bits: int = AXIS_BITS):
+    """Positions of integer points on the Hilbert curve through a cube of ``2 ** bits`` a side.
+
+    ``axes`` has one number, or an array of the points' numbers, per dimension.
+    """
+    x = [np.asarray(a, np.int64) for a in axes]
+    masks = [1 << b for b in reversed(range(1, bits))]
+    for q in masks:
         for i in range(len(x)):
-            if x[i] & q:
-                x[0] ^= q - 1
-            else:
-                swap = (x[0] ^ x[i]) & q - 1
-                x[0] ^= swap
-                x[i] ^= swap
-        q >>= 1
+            far = (x[i] & q) != 0
+            swap = np.where(far, 0, (x[0] ^ x[i]) & q - 1)
+            x[0] = x[0] ^ np.where(far, q - 1, swap)
+            x[i] = x[i] ^ swap
     for i in range(1, len(x)):
-        x[i] ^= x[i - 1]
-    flip, q = 0, top
-    while q > 1:
-        if x[-1] & q:
-            flip ^= q - 1
-        q >>= 1
+        x[i] = x[i] ^ x[i - 1]
+    flip = np.bitwise_xor.reduce([np.where(x[-1] & q, q - 1, 0) for q in masks])
     key = 0
     for b in reversed(range(bits)):
         for v in x:
@@ -134,32 +137,51 @@ def _signs(tokens: int) -> np.ndarray:
     return sum((mixed >> np.uint64(40 + a) & np.uint64(1)) << np.uint64(16 * a) for a in range(AXES))
 
 
-def place(ids: np.ndarray) -> int:
-    """The Hilbert key of a document: its hashed token counts, projected to a few dimensions.
+def direction(ids: np.ndarray) -> list[float]:
+    """A document's hashed token counts, projected to a few dimensions and divided by its length.
 
-    Each token adds a fixed pseudo-random direction of plus and minus ones, so
-    the sum is a random projection of the count vector; its length is divided
-    out. Documents with similar tokens get close points and mostly close keys.
+    Each token adds a fixed pseudo-random direction of plus and minus ones.
+    Documents with similar shares of tokens get close points, however long they are.
     """
     signs, most, total = _signs(1 << max(16, int(ids.max()).bit_length())), (1 << 16) - 1, [0] * AXES
     for k in range(0, len(ids), most):
         part = int(signs[ids[k:k + most]].sum())
         total = [t + (part >> 16 * a & most) for a, t in enumerate(total)]
-    side, length = 1 << AXIS_BITS, len(ids) ** 0.5
-    return hilbert_key([min(side - 1, int((math.tanh((2 * t - len(ids)) / length / 8) + 1) / 2 * side)) for t in total])
+    return [2 * t / len(ids) - 1 for t in total]
 
 
 def tokenise(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
-    """Return ``doc_id, ids, place``: token ids with ``end`` appended, as packed integers, and the curve position."""
+    """Return ``doc_id, ids, tokens, direction``: packed token ids with ``end`` appended, their number and direction."""
     def start():
-        encode, last = WordEncoder(tokenizer), np.array([end], "<u4").tobytes()
+        encode = WordEncoder(tokenizer)
+        last = end.to_bytes(encode.width, "little")
 
         def of(text):
             ids = encode(text or "") + last
-            return ids, place(np.frombuffer(ids, "<u4"))
+            return ids, len(ids) // encode.width, direction(np.frombuffer(ids, f"<u{encode.width}"))
         return of
 
-    return per_text(docs, "ids binary, place bigint", start)
+    return per_text(docs, "ids binary, tokens bigint, direction array<double>", start)
+
+
+def placed(tokenised: DataFrame) -> DataFrame:
+    """Add ``place``, the document's position on the Hilbert curve.
+
+    Directions are centred on the mean of all documents and scaled by their
+    spread, so that the documents fill the curve's cube.
+    """
+    axes = [F.col("direction")[a] for a in range(AXES)]
+    moments = tokenised.agg(*[F.avg(a) for a in axes], *[F.stddev_pop(a) for a in axes]).first()
+    centre, spread = (np.array([m or 0.0 for m in part]) for part in (moments[:AXES], moments[AXES:]))
+
+    @F.pandas_udf("bigint")
+    def place(points: pd.Series) -> pd.Series:
+        around = (np.stack(points.to_numpy()) - centre) / np.maximum(spread, 1e-9)
+        side = 1 << AXIS_BITS
+        cells = np.clip(((np.tanh(around) + 1) / 2 * side).astype(np.int64), 0, side - 1)
+        return pd.Series(hilbert_key(cells.T))
+
+    return tokenised.withColumn("place", place("direction"))
 
 
 def _sizes(tokens: int, most: int) -> Iterator[int]:
@@ -187,14 +209,14 @@ def pack(docs: DataFrame, tokenizer: str, end: int, most: int = 4096) -> DataFra
     spark = docs.sparkSession
     folder = fresh_subdir(spark, "tokenised")
     tokenise(docs, tokenizer, end).write.mode("overwrite").parquet(folder)
-    near = spark.read.parquet(folder).withColumn("size", F.length("ids"))
+    near = placed(spark.read.parquet(folder))
     tasks = _tasks(spark, near)
     ordered = (near.repartitionByRange(tasks, "place", "doc_id", F.xxhash64("ids"))
                    .sortWithinPartitions("place", "doc_id", F.xxhash64("ids"))
-                   .select("doc_id", "ids", F.spark_partition_id().alias("task")))
+                   .select("doc_id", "ids", "tokens", F.spark_partition_id().alias("task")))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence, used, held, waiting = 0, 0, [], 0
+        sequence, used, held, waiting, width = 0, 0, [], 0, 4
         names = [c.split()[0] for c in PIECES.split(", ")]
         types = [pa.int64()] * len(names)
 
@@ -207,9 +229,10 @@ def pack(docs: DataFrame, tokenizer: str, end: int, most: int = 4096) -> DataFra
             made = []
             for doc_id, ids, at, total in pieces:
                 while len(ids):
-                    part = ids[:4 * (length - used)]
-                    made.append((doc_id, at, len(part) // 4, zlib.crc32(part), total, sequence, used))
-                    ids, at, used = ids[len(part):], at + len(part) // 4, used + len(part) // 4
+                    part = ids[:width * (length - used)]
+                    n, wide = len(part) // width, np.frombuffer(part, f"<u{width}").astype("<u4")
+                    made.append((doc_id, at, n, zlib.crc32(wide), total, sequence, used))
+                    ids, at, used = ids[len(part):], at + n, used + n
                     if used == length:
                         sequence, used = sequence + 1, 0
                         length = next(following, most)
@@ -219,17 +242,18 @@ def pack(docs: DataFrame, tokenizer: str, end: int, most: int = 4096) -> DataFra
         for batch in in_parts(batches):
             made = []
             if batch.num_rows and not sequence and not held:
-                sequence = batch.column(2)[0].as_py() << 40
-            for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                held.append((doc_id, memoryview(ids), 0, len(ids) // 4))
-                waiting += len(ids) // 4
+                sequence = batch.column(3)[0].as_py() << 40
+            for doc_id, ids, tokens in zip(*(batch.column(c).to_pylist() for c in range(3))):
+                width = len(ids) // tokens
+                held.append((doc_id, memoryview(ids), 0, tokens))
+                waiting += tokens
                 if waiting >= most:
                     # Keep what is beyond the last full sequence: its length is known only at the end.
                     over = waiting % most
                     doc_id, ids, at, total = held[-1]
-                    first = len(ids) - 4 * over
+                    first = len(ids) - width * over
                     made += cut([*held[:-1], (doc_id, ids[:first], at, total)], most)
-                    held, waiting = [(doc_id, ids[first:], at + first // 4, total)] if over else [], over
+                    held, waiting = [(doc_id, ids[first:], at + first // width, total)] if over else [], over
             if made:
                 yield rows(made)
         if held:
@@ -241,5 +265,5 @@ def pack(docs: DataFrame, tokenizer: str, end: int, most: int = 4096) -> DataFra
 
 def _tasks(spark: SparkSession, near: DataFrame, task_bytes: int = 64 << 20) -> int:
     """So many tasks that each sorts about ``task_bytes`` of ids, and at least the session's shuffle partitions."""
-    total = near.agg(F.sum("size")).first()[0] or 0
+    total = near.agg(F.sum(F.length("ids"))).first()[0] or 0
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // task_bytes))

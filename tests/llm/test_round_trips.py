@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -59,8 +60,25 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert packing.pack(documents(spark, ["a"]).limit(0), path, end=2).count() == 0
 
 
+def test_documents_lie_by_content_not_by_length(spark):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    r, topics = random.Random(5), [[f"{a}{b}" for a in "bcdfghklmnprst" for b in part] for part in ("a", "e", "i", "o", "u", "y")]
+    texts = [" ".join(r.choices(topics[k % 6], k=r.choice((60, 300, 2000)))) for k in range(240)]
+    once = " ".join(r.choices(topics[0], k=200))
+    ids = packing.WordEncoder(path)
+    near, far = (packing.direction(np.frombuffer(ids(t), f"<u{ids.width}")) for t in (once, f"{once} " * 1000))
+    assert np.allclose(near, far)
+    sequences = defaultdict(set)
+    for p in packing.pack(documents(spark, texts), path, end=2, most=1024).collect():
+        sequences[p.sequence_id].add(p.doc_id)
+    met = [a % 6 == b % 6 for own in sequences.values() for a in own for b in own if a < b]
+    assert sum(met) / len(met) > 0.5  # one in six by chance
+
+
 def test_hilbert_neighbours_touch():
-    cells = {packing.hilbert_key(np.array([x, y, z]), 3): (x, y, z) for x in range(8) for y in range(8) for z in range(8)}
+    cells = {int(packing.hilbert_key([x, y, z], 3)): (x, y, z) for x in range(8) for y in range(8) for z in range(8)}
     assert sorted(cells) == list(range(512))
     assert all(sum(abs(a - b) for a, b in zip(cells[k], cells[k + 1])) == 1 for k in range(511))
 
@@ -73,4 +91,4 @@ def test_words_get_the_ids_that_the_whole_text_gets():
     texts = ["It's DON'T 'tis we'll!! '' !'s \"'re\"", "Straße ÀÉ×÷ naïve ªº µ ²3 12 a_b-c__D9x", "İI ſ ẞ ΑΣ é", "",
              "a\x1cb c", "<|endoftext|> x<|startoftext|>y", "a b　c\x85d e", "\xad x\xady \x00\x01a\x7f", "日本語 テ、 😀😀"]
     for text in texts * 2:
-        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encode(text), f"<u{encode.width}").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
