@@ -11,7 +11,6 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,6 +25,7 @@ PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_toke
 
 # Words of these characters keep their form when normalised, but for lower case.
 SIMPLE = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+SIMPLE_TEXT = re.compile("[ \t\n\r!-~À-ÖØ-öø-ÿ]+")
 # Python takes these separators for white space, tokenizers take them for text.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -48,23 +48,31 @@ def _byte_letters() -> dict[int, int]:
 
 
 @cache
-def _split_pattern(path: str) -> regex.Pattern | None:
-    """The pattern of the pieces that a lower-casing, byte-level BPE tokenizer looks up; None for other kinds."""
+def _split_pattern(path: str) -> re.Pattern | None:
+    """The pattern of the pieces that a lower-casing, byte-level BPE tokenizer looks up; None for other kinds.
+
+    It holds for texts of simple characters.
+    """
     made = json.loads(_tokenizer(path).to_str())
     steps = [made["normalizer"], made["pre_tokenizer"]]
     normal, split = [[p["type"] for p in (s or {}).get(of, [])] for s, of in zip(steps, ("normalizers", "pretokenizers"))]
     if normal != ["NFC", "Replace", "Lowercase"] or split != ["Split", "ByteLevel"] or made["model"]["type"] != "BPE":
         return None
-    return regex.compile(made["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+    pattern = made["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+    # The lower-case letters and the digits among the simple characters; re is faster than regex.
+    for written, simple in ((r"\p{L}", "a-zß-öø-ÿ"), (r"\p{N}", "0-9")):
+        pattern = pattern.replace(written, simple)
+    return None if r"\p" in pattern else re.compile(pattern)
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins what white space separates.
 
-    The ids of each stretch between white space are remembered, up to
-    ``remembered`` stretches, because many words recur. The pieces of simple
-    words are looked up in the tokenizer's model directly, which gives the same
-    ids at a fraction of the cost. Texts that hold a special token or a
+    The ids of up to ``remembered`` strings are kept, because many words recur.
+    A text of simple characters is split by the tokenizer's own pattern, and its
+    pieces are looked up in the tokenizer's model directly, which gives the same
+    ids at a fraction of the cost. In other texts, the stretches between white
+    space are encoded one by one. Texts that hold a special token or a
     separator character are encoded in one go.
     """
 
@@ -84,9 +92,7 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         other = []
         for word in words:
-            if self.pieces and word.isascii() and word.isalpha():
-                self.known[word] = self._piece(word.lower())
-            elif self.pieces and SIMPLE.fullmatch(word):
+            if self.pieces and SIMPLE.fullmatch(word):
                 found = self.pieces.findall(word.lower())
                 self.known[word] = self._piece(found[0]) if len(found) == 1 else b"".join(map(self._piece, found))
             else:
@@ -100,9 +106,15 @@ class WordEncoder:
         """The ids as unsigned little-endian integers of ``width`` bytes."""
         if any(mark in text for mark in self.marks):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
-        words = text.split()
         if len(self.known) > self.remembered:
             self.known.clear()
+        if self.pieces and SIMPLE_TEXT.fullmatch(text):
+            pieces = self.pieces.findall(text.lower())
+            for piece in dict.fromkeys(pieces):
+                if piece not in self.known:
+                    self._piece(piece)
+            return b"".join(map(self.known.__getitem__, pieces))
+        words = text.split()
         self._learn([w for w in dict.fromkeys(words) if w not in self.known])
         return b"".join([self.known[w] for w in words])
 
