@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from groundwork.operators.versions import conform, dedup_groups, expand_groups, merge_groups
 from groundwork.functions.dates import ntz_micros
@@ -74,7 +75,8 @@ def append_new_landing_batches(spark: SparkSession, folder: str, table: str, raw
     ``folder``). Each micro-batch overwrites its own partition
     ``load=s<batch id>``, so a batch replayed after a failure replaces itself,
     and records its row and file counts, tagged with ``run_label``, under
-    ``stats_root``. Only files whose name contains the table name are read.
+    ``stats_root``. Only files whose name contains the table name are read, and
+    files that any other load brought into the raw table are left out.
     """
     stream = landing_stream(spark, folder, table, archive_dir, files_glob=f"*{table}*.csv",
                             subfolders=subfolders)
@@ -83,6 +85,11 @@ def append_new_landing_batches(spark: SparkSession, folder: str, table: str, raw
     def write(batch: DataFrame, batch_id: int) -> None:
         label = f"s{batch_id:09d}"
         target = f"{raw_root}/load={label}"
+        try:
+            other = batch.sparkSession.read.parquet(raw_root).where(F.col("load") != label)
+            batch = batch.join(other.select("source_file").distinct(), "source_file", "left_anti").select(batch.columns)
+        except AnalysisException:
+            pass  # the raw table has no rows yet
         batch.write.mode("overwrite").parquet(target)
         written = batch.sparkSession.read.parquet(target)
         stats = written.agg(F.count(F.lit(1)).alias("rows_loaded"),

@@ -42,6 +42,20 @@ def test_repeated_load_adds_only_new_files(spark, tmp_path):
     assert _counts(spark, warehouse) == once | {"materials": 2}
 
 
+def test_daily_run_leaves_out_files_that_a_full_load_brought(spark, tmp_path):
+    landing, warehouse = tmp_path / "landing", str(tmp_path / "warehouse")
+    for table in BASE_TABLES:
+        _land(landing / "a", table, "x1")
+    pipeline.load_base_tables(spark, str(landing), warehouse)
+    once = _counts(spark, warehouse)
+    _land(landing / "a", "materials", "x2", "2024-05-02_23-00-00")
+    run = pipeline.run_incremental(spark, str(landing), warehouse, DAY, subfolders="*").collect()[0]
+    assert (run.files_loaded, run.rows_loaded, run.refreshed) == (1, 1, True)
+    assert _counts(spark, warehouse) == once | {"materials": 2}
+    pipeline.load_base_tables(spark, str(landing), warehouse)
+    assert _counts(spark, warehouse) == once | {"materials": 2}
+
+
 def test_failed_gate_changes_no_analytics_table(spark, tmp_path):
     landing, warehouse = tmp_path / "landing", str(tmp_path / "warehouse")
     folders = {t: landing / t for t in BASE_TABLES}
