@@ -1,5 +1,6 @@
 """Version-history jobs: status and price periods, correction audit, repricing,
-the month-end timeline backfill and the change of project costs over a month."""
+the month-end timeline backfill, the change of project costs over a month and
+how closed months kept changing."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundwork.operators import history, marts
 from groundwork.operators.backfill import timeline_month_end_backfill as _backfill
+from groundwork.operators.restatement import cost_restatement
 from groundwork.operators.versions import conform
 from groundwork.plans.base import base_tables, enriched, enriched_from_base, raw
 from groundwork.schemas import BASE_TABLES
@@ -65,3 +67,8 @@ def project_cost_change(spark: SparkSession, root: str, cut: dt.datetime = LATES
         fact = enriched_from_base(base)
         states.append(marts.project_cost_analysis(base["projects"], fact))
     return marts.project_cost_change(*states)
+
+
+def monthly_cost_restatement(spark: SparkSession, root: str, first=BACKFILL_FIRST, last=BACKFILL_LAST) -> DataFrame:
+    """Each month's reported cost as known at every later month end, to judge when its books can be closed."""
+    return cost_restatement(raw(spark, root, "activities"), first, last)

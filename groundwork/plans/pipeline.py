@@ -5,6 +5,8 @@ Storage layout below a warehouse folder:
 
 * ``raw/<table>``: every loaded landing row, appended (kept so a failed run
   can be repeated after a correction);
+* ``withdrawn/<table>``: the rows of withdrawn files; they stay in ``raw`` too,
+  so that the files are not loaded again, but take no part in any table;
 * ``tables/<table>/<run>``: one immutable version of a published table per run;
 * ``_published``: an append-only Parquet log of (table, version path, run);
   a table's current version is its newest entry. A version is logged only
@@ -34,7 +36,7 @@ from groundwork.streaming.landing import append_new_landing_batches
 _LOG_SCHEMA = "table_name string, path string, run_id string, published_at timestamp_ntz"
 
 
-def _run_id() -> str:
+def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
@@ -51,7 +53,7 @@ def ensure_published(spark: SparkSession, warehouse: str, tables: dict) -> None:
     declared schema (``CREATE TABLE IF NOT EXISTS``)."""
     missing = {t: schema for t, schema in tables.items() if current_version(spark, warehouse, t) is None}
     if missing:
-        run_id = _run_id()
+        run_id = new_run_id()
         entries = [(t, write_version(spark.createDataFrame([], schema), warehouse, t, run_id))
                    for t, schema in missing.items()]
         publish(spark, warehouse, entries, run_id)
@@ -83,7 +85,7 @@ def write_version(df: DataFrame, warehouse: str, table: str, run_id: str) -> str
 
 def publish_tables(spark: SparkSession, warehouse: str, tables: dict[str, DataFrame]) -> None:
     """Write and publish ready tables as one run (for seeding a warehouse)."""
-    run_id = _run_id()
+    run_id = new_run_id()
     publish(spark, warehouse, [(t, write_version(df, warehouse, t, run_id)) for t, df in tables.items()],
             run_id)
 
@@ -111,6 +113,18 @@ def read_raw(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def withdrawn_path(warehouse: str, table: str) -> str:
+    return f"{warehouse}/withdrawn/{table}"
+
+
+def accepted_raw(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """Loaded rows except those of withdrawn files."""
+    rows, path = read_raw(spark, warehouse, table), withdrawn_path(warehouse, table)
+    if not _exists(spark, path):
+        return rows
+    return rows.join(spark.read.parquet(path).select("source_file").distinct(), "source_file", "left_anti")
+
+
 def load_landed_files(spark: SparkSession, landing_root: str, warehouse: str) -> None:
     """Parse every routed landing file not loaded before and append its rows to the raw tables.
 
@@ -129,7 +143,7 @@ def load_landed_files(spark: SparkSession, landing_root: str, warehouse: str) ->
     examples = bad.limit(5).collect()
     if examples:
         raise MalformedFilesError("; ".join(f"{r.path} record {r.record_number}: {r.reason}" for r in examples))
-    label = "f" + _run_id()
+    label = "f" + new_run_id()
     for t, df in parsed.items():
         cols = [f.name for f in landing_schema(t).fields]
         df.select(*cols, F.col("path").alias("source_file")).write.mode("overwrite").parquet(
@@ -141,10 +155,10 @@ def gate_and_publish_base(spark: SparkSession, warehouse: str, run_id: str | Non
 
     Returns the gate report: table_name, check_name, observed, passed.
     """
-    run_id = run_id or _run_id()
+    run_id = run_id or new_run_id()
     reports_, entries = [], []
     for t in BASE_TABLES:
-        stored = dedup_table(read_raw(spark, warehouse, t), t)
+        stored = dedup_table(accepted_raw(spark, warehouse, t), t)
         path = write_version(stored, warehouse, t, run_id)
         report = quality.check(spark.read.parquet(path), t, quality.key_rules(KEYS[t])).select(
             "table_name", "check_name", F.col("observed").cast("bigint").alias("observed"), "passed")
@@ -175,21 +189,24 @@ def published_base(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     return out
 
 
-def refresh_analytics(spark: SparkSession, warehouse: str, as_of) -> DataFrame:
+def refresh_analytics(spark: SparkSession, warehouse: str, as_of, rebuild: bool = False) -> DataFrame:
     """Merge the wide fact, gate its key, then merge the four analytics tables.
 
     The fact keeps the stored foreign keys of matched activities. If the
-    fact's key gate fails nothing is published. Returns table_name and the
-    row count of each target after the run.
+    fact's key gate fails nothing is published. With ``rebuild`` the stored
+    tables are replaced instead, so that rows without a base row go. Returns
+    table_name and the row count of each target after the run.
     """
+    def stored(name, schema):
+        return spark.createDataFrame([], schema) if rebuild else read_published(spark, warehouse, name, schema)
+
     ensure_published(spark, warehouse, {"enriched_activities": ENRICHED}
                      | {name: schema for name, (schema, _) in MARTS.items()})
-    run_id = _run_id()
+    run_id = new_run_id()
     base = published_base(spark, warehouse)
     fresh = marts.enrich_activities(base["activities"], base["projects"], base["contractors"],
                                     base["materials"])
-    stored_fact = read_published(spark, warehouse, "enriched_activities", ENRICHED)
-    merged = upsert_partial(stored_fact, fresh, "activity_id", list(ENRICHED_PRESERVED))
+    merged = upsert_partial(stored("enriched_activities", ENRICHED), fresh, "activity_id", list(ENRICHED_PRESERVED))
     fact_path = write_version(merged, warehouse, "enriched_activities", run_id)
     fact = spark.read.parquet(fact_path)
     quality.require(quality.check(fact, "enriched_activities", quality.key_rules("activity_id")))
@@ -202,8 +219,7 @@ def refresh_analytics(spark: SparkSession, warehouse: str, as_of) -> DataFrame:
     entries = [("enriched_activities", fact_path)]
     for name, df in fresh_marts.items():
         schema, key = MARTS[name]
-        stored = read_published(spark, warehouse, name, schema)
-        entries.append((name, write_version(upsert(stored, df, key), warehouse, name, run_id)))
+        entries.append((name, write_version(upsert(stored(name, schema), df, key), warehouse, name, run_id)))
     publish(spark, warehouse, entries, run_id)
     counts = [(name, spark.read.parquet(path).count()) for name, path in entries]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -222,7 +238,7 @@ def run_incremental(spark: SparkSession, landing_root: str, warehouse: str, run_
     Returns run_date, files_loaded, rows_loaded and refreshed, which is false
     after a failed gate.
     """
-    run_label = _run_id()
+    run_label = new_run_id()
     for t in BASE_TABLES:
         append_new_landing_batches(spark, landing_root, t, raw_table_path(warehouse, t),
                                    f"{warehouse}/_load_stats/{t}", run_label,
