@@ -7,9 +7,27 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = ("the", "of", "and", "to", "in", "is", "that", "for", "with", "der", "die", "das", "und", "in", "zu",
-              "den", "mit", "nicht", "le", "la", "les", "de", "et", "des", "en", "que", "el", "los", "y", "por", "un")
+# Frequent function words by language.
+STOP_WORDS = {
+    "English": "the of and to in is that for with",
+    "German": "der die das und in zu den mit nicht",
+    "French": "le la les de et des en que",
+    "Spanish": "el los y por un que de la en",
+    "Italian": "il di che non per una con sono",
+    "Portuguese": "os um uma não com para que do da",
+    "Dutch": "de het een van en niet dat op",
+    "Swedish": "och att det som en på är av",
+    "Danish": "og at det som en på er af",
+    "Polish": "się nie jest że na do od dla jak",
+    "Czech": "se je že na to do pro jako není",
+    "Turkish": "ve bir bu için ile da de çok",
+    "Indonesian": "yang dan di dengan untuk ini dari tidak",
+    "Russian": "и в не на что с по это как",
+    "Ukrainian": "і в не на що з до це як та",
+    "Greek": "και το να του η της με για που",
+    "Arabic": "في من على أن إلى التي عن هذا",
+    "Hindi": "के में है की और से का को",
+}
 
 
 class Rule(NamedTuple):
@@ -39,7 +57,7 @@ MEASURES = {
     "n_words": "size(words)",
     "word_chars": "coalesce(length(array_join(words, '')), 0)",
     "n_symbols": "length(regexp_replace(text, '[^#*$%&|<>]+', ''))",
-    "n_stop_words": "size(array_intersect(words, array(STOP_WORDS)))",
+    "n_stop_words": "size(array_intersect(transform(words, w -> lower(w)), array(STOP_WORDS)))",
     "n_lines": "size(lines)",
     "n_dup_lines": "size(lines) - size(array_distinct(lines))",
     "n_bullet_lines": r"size(filter(lines, l -> ltrim(l) rlike '^(?:[-*•]\\x20|[|])'))",
@@ -85,7 +103,7 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, base: tuple[Rule, ..
     parts = text.select(
         "doc_id", "text", F.expr(r"array_remove(split(text, '[\\x20\\x09-\\x0D]+'), '')").alias("words"),
         F.expr(r"filter(split(text, '\\n'), l -> l rlike '[^\\x20\\x09-\\x0D]')").alias("lines"))
-    stop_words = ", ".join(f"'{w}'" for w in dict.fromkeys(STOP_WORDS))
+    stop_words = ", ".join(f"'{w}'" for w in dict.fromkeys(" ".join(STOP_WORDS.values()).split()))
     measures = [F.expr(made.replace("STOP_WORDS", stop_words)).cast("bigint").alias(name)
                 for name, made in MEASURES.items()]
     measured = parts.withColumn("windows", _windows()).select("doc_id", *measures)

@@ -118,15 +118,17 @@ def read(index: DataFrame, folder: str, gap: int = 64 << 10, most: int = 8 << 20
 
     Records are sorted by place, and those no more than ``gap`` bytes apart
     are fetched in one read of at most ``most`` bytes (a longer record is one
-    read). Large files are read by several tasks. ``payload`` is NULL for
+    read). The number of tasks follows from the bytes to read, which are added
+    up first, and large files are read by several tasks. ``payload`` is NULL for
     revisits; the other columns always describe the full payload. Repeated
     index rows give repeated records. A payload that doesn't have its digest
     raises an error.
     """
     ship_package(index.sparkSession, groundwork)
-    stretch = F.floor(F.col("offset") / (8 * most))
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // (2 * most)
+    stretch = F.floor(F.col("offset") / (2 * most))
     placed = (index.select("file", "offset", "length").withColumn("stretch", stretch)
-                   .repartition("file", "stretch").sortWithinPartitions("file", "offset"))
+                   .repartition(tasks, "file", "stretch").sortWithinPartitions("file", "offset"))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store_in, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") \

@@ -84,3 +84,11 @@ def test_quality_measures_equal_direct_counts(spark):
             len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), repeats)
         assert row.base_failed == (len(words) < 50 or 100 * repeats > 50 * len(words))
         assert not (row.base_failed and row.kept)
+
+
+def test_quality_keeps_prose_of_many_languages_in_any_case(spark):
+    polish = "To jest zwykły tekst o pogodzie, który nie ma błędów i się dobrze czyta"
+    russian = "Это обычный текст о погоде, в котором нет ошибок и который не трудно читать"
+    filler = " ".join(f"slowo{k}" for k in range(50))
+    got = by_id(quality_rules.judge(documents(spark, [f"{polish} {filler}", f"{russian} {filler}", f"THE END OF {filler}", filler])))
+    assert [got[k].kept for k in (1, 2, 3, 4)] == [True, True, True, False]
