@@ -30,32 +30,51 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return kept.select("doc_id.*")
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which only rows equal in every column share; rows without an id come last in its order."""
+    return docs.withColumn("row_key", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("content")))
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one row of each group of near-duplicates: that with the smallest id.
 
-    Rows without an id are kept. Rows that repeat an id count as one document.
+    Rows are judged one by one, also where ids repeat. A row without an id
+    stays only if its whole group has none. Of rows equal in every column one
+    stays. NULL and empty texts are near-duplicates of each other.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    return docs.join(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti") \
-        .select(docs.columns)
+    rows = _with_row_key(docs)
+    groups = simhash.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), shingle=3, distance=3)
+    # Most rows are alone in their group; only the others are listed.
+    listed = (groups.groupBy(F.col("doc_id").alias("row_key"))
+                    .agg(F.count(F.lit(1)).alias("n"), F.first(F.col("doc_id") == F.col("component_id")).alias("stays"))
+                    .where("n > 1 or not stays").checkpoint())
+    alone = rows.join(listed, "row_key", "left_anti")
+    repeated = rows.join(listed.where("stays"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return alone.unionByName(repeated).select(docs.columns)
 
 
 def unseen_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that share a passage of ten words with a benchmark item."""
+    """Drop documents that share a passage of ten words with a benchmark item.
+
+    Each row is judged by its own text, also where ids are NULL or repeat. NULL texts stay.
+    """
     shared_dir(spark)
-    overlap = contamination.overlap(docs, read_table(spark, tables_dir, "benchmark"))
+    rows = _with_row_key(docs)
+    overlap = contamination.overlap(rows.select(F.col("row_key").alias("doc_id"), "text"),
+                                    read_table(spark, tables_dir, "benchmark"))
     # Written first: a filter on the verdict would otherwise compare the passages several times.
-    shared = overlap.select("doc_id", "contaminated").checkpoint()
-    return docs.join(shared.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    shared = overlap.select(F.col("doc_id").alias("row_key"), "contaminated").checkpoint()
+    return rows.join(shared.where("contaminated"), "row_key", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace every secret in the texts by a placeholder; all documents stay."""
+    """Replace every secret in the texts by a placeholder; all rows stay, NULL texts and repeated rows too."""
     return secret_scan.redact(docs, secret_scan.train(secret_scan.samples(docs)))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the remaining documents into sequences of at most 4096 tokens."""
+    """Pack the remaining documents into sequences of at most 4096 tokens; a NULL text is packed like an empty one."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_TOKEN)
 
 
