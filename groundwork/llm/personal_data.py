@@ -31,6 +31,7 @@ DOT = r"(?:\s?[(\[{]\s?dot\s?[)\]}]\s?|\sdot\s|\.)"
 # Every match of SPELT_MARK holds one of these; a plain search for it is cheaper.
 NEAR_AT = re.compile(r"[\s(\[{]at[\s)\]}]", re.I)
 SPELT_MARK = re.compile(rf"{AT}(?=[A-Za-z0-9-]{{1,63}}{DOT}[A-Za-z])", re.I)
+SPELT_DOMAIN = re.compile(rf"[A-Za-z0-9-]+(?:{DOT}[A-Za-z0-9-]+)+", re.I)
 SPELT_EMAIL = re.compile(rf"[A-Za-z0-9][A-Za-z0-9._%+-]*{AT}[A-Za-z0-9-]+(?:{DOT}[A-Za-z0-9-]+)+", re.I)
 SPELT_IP = re.compile(r"[0-9]{1,3}(?:\s?\[\.\]\s?|\s\.\s)[0-9]{1,3}(?:\s?\[\.\]\s?|\s\.\s)[0-9]{1,3}"
                       r"(?:\s?\[\.\]\s?|\s\.\s)[0-9]{1,3}")
@@ -233,7 +234,8 @@ def _best(n: int, found: list, weights: dict[str, np.ndarray]) -> list[tuple[int
         ends[j].append((float(scores.max()), i, (a, b, KINDS[int(scores.argmax())])))
     best: list[tuple[float, int, tuple | None]] = [(0.0, 0, None)]
     for t in range(1, n + 1):
-        options = [(best[t - 1][0], t - 1, None), *[(best[i][0] + s, i, span) for s, i, span in ends[t]]]
+        # In a tie an entity goes on, so that an address keeps all parts of its domain.
+        options = [*[(best[i][0] + s, i, span) for s, i, span in ends[t]], (best[t - 1][0], t - 1, None)]
         best.append(max(options, key=lambda o: o[0]))
     spans, t = [], n
     while t:
@@ -243,6 +245,15 @@ def _best(n: int, found: list, weights: dict[str, np.ndarray]) -> list[tuple[int
     return spans[::-1]
 
 
+def _around_at(text: str, start: int, end: int) -> tuple[int, int]:
+    """The stretch around a spelt-out @: some words on both sides, and the whole address however long it is."""
+    before = start
+    while before and text[before - 1] in LOCAL:
+        before -= 1
+    domain = SPELT_DOMAIN.match(text, end)
+    return min(before, max(0, start - 64)), max(domain.end() if domain else end, end + 96)
+
+
 def altered_spans(text: str, taken: list[tuple[int, int, str]], weights: dict[str, np.ndarray]) -> list[tuple[int, int, str]]:
     """Entities that the random field finds outside the spans already ``taken``.
 
@@ -253,7 +264,7 @@ def altered_spans(text: str, taken: list[tuple[int, int, str]], weights: dict[st
     near = [(m.start(), m.end()) for m in NUMBERS.finditer(text)
             if "[" in m[0] or " . " in m[0] or len(NO_DIGIT.sub("", m[0])) >= 7]
     if NEAR_AT.search(text):
-        near += [(max(0, m.start() - 64), m.end() + 96) for m in SPELT_MARK.finditer(text)]
+        near += [_around_at(text, *m.span()) for m in SPELT_MARK.finditer(text)]
     if not near:
         return []
     stretches: list[list[int]] = []

@@ -64,6 +64,15 @@ def test_random_field_finds_every_way_to_spell_at():
         assert personal_data.altered_spans(text, [], weights) == []
 
 
+def test_random_field_finds_long_addresses_whole():
+    # Made-up addresses, longer than the words looked at around them.
+    weights = personal_data.train()
+    for address in ("anna" * 40 + " (at) example (dot) org", "a.lopez (at) " + "example" * 8 + " (dot) " + "museum" * 9 + " (dot) org",
+                    "x" * 100_000 + " at example.com"):
+        text = f"write to {address} today"
+        assert [(text[a:b], k) for a, b, k in personal_data.altered_spans(text, [], weights)] == [(address, "email")]
+
+
 def test_random_field_finds_short_addresses_with_spaced_dots():
     weights = personal_data.train()
     for address in ("10 . 0 . 0 . 1", "8 . 8 . 8 . 8"):
