@@ -32,7 +32,7 @@ def value_periods(versions: DataFrame, key: str, ts: str, value: str) -> DataFra
     """
     s = with_previous(sliced(versions.select(key, ts, value), key, [F.col(ts).asc()]), key, ts, [value])
     starts = s.where(F.col("_prev").isNull() | ~F.col(f"_prev.{value}").eqNullSafe(F.col(value)))
-    return with_next(starts, key, ts, []).df.select(
+    return with_next(starts, key, ts, []).select(
         key, value, F.col(ts).alias("valid_from"), F.col(f"_next.{ts}").alias("valid_to"))
 
 
@@ -80,7 +80,7 @@ def change_audit(activities: DataFrame) -> DataFrame:
     measures = ["cost", "hours_worked", "quantity", "project_id"]
     s = sliced(versions.select("activity_id", "updated_at", *measures), "activity_id",
                [F.col("updated_at").asc()])
-    with_prev = with_previous(s, "activity_id", "updated_at", measures, name="_p").df.drop(SLICE)
+    with_prev = with_previous(s, "activity_id", "updated_at", measures, name="_p").drop(SLICE)
     return with_prev.where(F.col("_p").isNotNull()).select(
         "activity_id", "updated_at",
         F.col("_p.updated_at").alias("previous_updated_at"),

@@ -30,14 +30,7 @@ def _versions(spark):
 
 def test_hot_key_spans_several_slices(spark):
     s = sliced(_versions(spark), "k", [F.col("ts").asc()], partitions=8)
-    assert s.split
-    assert s.df.where(F.col("k") == "hot").select(SLICE).distinct().count() > 2
-
-
-def test_balanced_keys_stay_in_one_slice(spark):
-    s = sliced(_versions(spark).where(F.col("k") != "hot"), "k", [F.col("ts").asc()], partitions=8)
-    assert not s.split
-    assert [r[0] for r in s.df.select(SLICE).distinct().collect()] == [0]
+    assert s.where(F.col("k") == "hot").select(SLICE).distinct().count() > 2
 
 
 def test_previous_and_next_match_plain_window(spark):
@@ -45,11 +38,10 @@ def test_previous_and_next_match_plain_window(spark):
     w = Window.partitionBy("k").orderBy("ts")
     want = df.select("k", "ts", F.lag("ts").over(w), F.lag("v").over(w), F.lag("p").over(w),
                      F.lead("ts").over(w), F.lead("v").over(w))
-    # Many partitions: the hot key is split. Few: every key fits in one slice.
+    # Many partitions: the hot key is split. One: every key lies in a single slice.
     for partitions in (8, 1):
         s = sliced(df, "k", [F.col("ts").asc()], partitions=partitions)
-        assert s.split == (partitions == 8)
-        got = with_next(with_previous(s, "k", "ts", ["v", "p"]), "k", "ts", ["v"]).df.select(
+        got = with_next(with_previous(s, "k", "ts", ["v", "p"]), "k", "ts", ["v"]).select(
             "k", "ts", F.col("_prev.ts"), F.col("_prev.v"), F.col("_prev.p"),
             F.col("_next.ts"), F.col("_next.v"))
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
@@ -89,7 +81,6 @@ def test_change_audit_with_hot_activity_matches_plain_lag(spark):
         rows, "activity_id string, updated_at timestamp_ntz, cost int, hours_worked int, "
               "quantity int, project_id string"
     ).withColumn("cost", F.col("cost").cast("decimal(38,0)"))
-    assert sliced(df, "activity_id", [F.col("updated_at").asc()]).split
     got = change_audit(df)
     w = Window.partitionBy("activity_id").orderBy("updated_at")
     prev = {c: F.lag(c).over(w) for c in ("updated_at", "cost", "hours_worked", "quantity", "project_id")}
