@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from groundwork.llm.texts import grams, letters, per_text, thinned
 
 SHORTEST, LONGEST, BITS = 3, 8, 20
+# Long texts are scored in passages of so many characters, each of which starts within the one before.
+PASSAGE, SHARED = 4000, 500
 
 
 class ToxicityModel(NamedTuple):
@@ -20,18 +22,21 @@ class ToxicityModel(NamedTuple):
     bias: float
 
 
-def features(text: str | None) -> np.ndarray:
-    """The distinct hashed n-grams of 3 to 8 characters within a word and the spaces around it, sorted."""
-    points = letters(text or "")
+def _slots(points: np.ndarray) -> np.ndarray:
+    """The hashed n-grams of 3 to 8 characters within a word and the spaces around it, with repeats."""
     gap = np.concatenate([[0], np.cumsum(points == 32)])
-    found = []
+    found = [np.zeros(0, np.uint64)]
     for n, hashed in grams(points, SHORTEST, LONGEST):
         if len(hashed):
             inside = gap[n - 1:-1] - gap[1:len(gap) - n + 1] == 0
             found.append(hashed[inside] >> np.uint64(64 - BITS))
+    return np.concatenate(found).astype(np.int32)
+
+
+def features(text: str | None) -> np.ndarray:
+    """The distinct hashed n-grams of a text, sorted."""
     seen = np.zeros(1 << BITS, bool)
-    if found:
-        seen[np.concatenate(found)] = True
+    seen[_slots(letters(text or ""))] = True
     return np.flatnonzero(seen).astype(np.int32)
 
 
@@ -124,16 +129,29 @@ def _regress(held: list[np.ndarray], labels: np.ndarray, weight: np.ndarray, bia
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return ``doc_id, score`` for every row of ``docs`` (``doc_id, text``).
 
-    ``score`` is the probability of the toxic label between 0 and 1. NULL and
+    ``score`` is the probability of the toxic label between 0 and 1. A text of
+    more than 4000 characters gets the highest score of its overlapping
+    passages, so that a toxic one counts however long the rest is. NULL and
     empty texts, and those without letters, get the prior. Each row is scored
     on its own, whatever ids or texts repeat.
     """
     weights, bias = model
 
     def start():
+        last = np.zeros(1 << BITS, np.int32)
+
+        def odds(points):
+            slots = _slots(points)
+            place = np.arange(len(slots), dtype=np.int32)
+            last[slots] = place
+            # Of repeated n-grams only the last one counts.
+            return bias + float(weights[slots[last[slots] == place]].sum(dtype=float))
+
         def of(text):
-            odds = bias + float(weights[features(text)].sum(dtype=float))
-            return (float(1 / (1 + np.exp(-np.clip(odds, -30, 30)))),)
+            points = letters(text or "")
+            starts = range(0, max(1, len(points) - SHARED), PASSAGE - SHARED)
+            highest = max(odds(points[k:k + PASSAGE]) for k in starts)
+            return (float(1 / (1 + np.exp(-np.clip(highest, -30, 30)))),)
         return of
 
     return per_text(docs, "score double", start)

@@ -47,6 +47,16 @@ def test_toxicity_of_held_out_texts(spark):
     assert by_id(toxicity.score(labelled, one_class))[0].score < 0.5
 
 
+def test_toxic_passage_of_a_very_long_text(spark):
+    # Made-up insult within a million characters of calm words.
+    r = random.Random(7)
+    rows = [(k, " ".join([*r.choices(WORDS["en"], k=40), *["numbskull"] * (k % 3 == 0)]), int(k % 3 == 0)) for k in range(200)]
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"))
+    calm = " ".join(r.choices(WORDS["en"], k=90_000))
+    got = by_id(toxicity.score(documents(spark, [calm, f"{calm} you numbskull {calm}", f"{calm} numbskull"]), model))
+    assert [got[k].score >= 0.5 for k in (1, 2, 3)] == [False, True, True]
+
+
 def test_toxicity_of_words_that_differ_in_long_parts_only(spark):
     # Made-up insult; the calm texts hold all its parts of up to five letters in two other words.
     r = random.Random(5)
