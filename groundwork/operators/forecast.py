@@ -1,4 +1,4 @@
-"""Forecasts of contractors' hours for capacity planning."""
+"""Forecasts of contractors' hours for capacity planning, and of what projects will have cost when done."""
 
 from __future__ import annotations
 
@@ -7,8 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundwork.functions.numeric import ratio
+from groundwork.operators.categories import STANDARD_VALUES, standard_value
+from groundwork.schemas import WHOLE
 from groundwork.session import shared_dir
 
+# Stages of a project in tenths of its planned duration; the last one stands for twice the plan and later.
+TENTHS, LAST_STAGE = 10, 20
+
 
 def workload_forecast(enriched: DataFrame, as_of: dt.date, decay: float = 0.8, tests: int = 4) -> DataFrame:
     """Hours of every contractor in the first quarter that begins after ``as_of``.
@@ -55,3 +61,52 @@ def workload_forecast(enriched: DataFrame, as_of: dt.date, decay: float = 0.8, t
         F.max(F.when(~past, F.col("previous"))).cast("bigint").alias("last_quarter_hours"),
         F.round(F.avg(F.when(past, F.abs(F.col("forecast") - missed))), 1).alias("mean_error"),
         F.round(F.avg(F.when(past, F.abs(F.col("previous") - missed))), 1).alias("mean_error_repeating"))
+
+
+def final_cost_forecast(enriched: DataFrame, projects: DataFrame, as_of: dt.date, test_share: int = 5) -> DataFrame:
+    """What each unfinished project will have cost when it is done.
+
+    Its cost so far, plus what completed projects typically (by the median)
+    still had to come at the same tenth of their planned duration. Projects
+    that are completed or cancelled, in any spelling, are left out. Without
+    both plan dates there is no forecast: ``forecast_cost`` is NULL. After twice
+    the planned duration nothing more is expected.
+
+    One in ``test_share`` completed projects takes no part in the medians.
+    ``mean_error`` is the mean distance of their forecasts at this stage from
+    their final cost, ``mean_error_unchanged`` that of the cost until then.
+    """
+    shared_dir(enriched.sparkSession)
+
+    def stage(day):
+        planned = F.greatest(F.datediff("estimated_completion", "start_date"), F.lit(1))
+        tenth = F.floor(TENTHS * F.datediff(day, F.col("start_date")) / planned)
+        return F.when(planned.isNotNull() & F.col("start_date").isNotNull() & F.col("estimated_completion").isNotNull(),
+                      F.greatest(F.lit(0), F.least(F.lit(LAST_STAGE), tenth))).cast("int")
+
+    status = F.coalesce(standard_value("project_status", STANDARD_VALUES["projects"]["project_status"]), F.lit("Unknown"))
+    plans = projects.withColumn("status", status)
+    # Costs are added up per day first, so that a very active project is small before it meets its plan.
+    daily = enriched.where(F.to_date("activity_date") <= F.lit(as_of)).groupBy(
+        "project_id", F.to_date("activity_date").alias("day")).agg(F.sum("cost").alias("cost"))
+
+    done = plans.where((F.col("status") == "Completed") & stage(F.lit(as_of)).isNotNull())
+    spent_at = done.join(daily, "project_id").groupBy("project_id", stage(F.col("day")).alias("at")).agg(F.sum("cost").alias("cost"))
+    ahead = spent_at.where("at > 0").select("project_id", "cost", F.explode(F.sequence(F.lit(0), F.col("at") - 1)).alias("stage"))
+    to_come = (done.select("project_id", F.explode(F.sequence(F.lit(0), F.lit(LAST_STAGE))).alias("stage"))
+                   .join(ahead.groupBy("project_id", "stage").agg(F.sum("cost").alias("rest")), ["project_id", "stage"], "left")
+                   .select("stage", F.coalesce("rest", F.lit(0)).cast("double").alias("rest"),
+                           (F.crc32(F.col("project_id").cast("binary")) % test_share == 0).alias("tested")).checkpoint())
+    usual = to_come.where("not tested").groupBy("stage").agg(F.percentile_approx("rest", 0.5, 10000).alias("usual"))
+    errors = to_come.where("tested").join(usual, "stage").groupBy("stage").agg(
+        F.round(F.avg(F.abs(F.col("rest") - F.col("usual")))).alias("mean_error"), F.round(F.avg("rest")).alias("mean_error_unchanged"))
+
+    total = enriched.groupBy("project_id").agg(F.sum("cost").alias("spent"))
+    going = plans.where(~F.col("status").isin("Completed", "Cancelled")).withColumn("stage", stage(F.lit(as_of)))
+    # At most one row per stage on the right of the last two joins.
+    found = going.join(total, "project_id", "left").join(usual, "stage", "left").join(errors, "stage", "left")
+    spent = F.coalesce("spent", F.lit(0)).cast(WHOLE)
+    return found.withColumn("forecast_cost", (spent + F.round("usual").cast(WHOLE)).cast(WHOLE)).select(
+        "project_id", "project_name", "project_status", F.col("budget").alias("project_budget"), spent.alias("cost_so_far"),
+        (F.col("stage") * (100 // TENTHS)).alias("planned_time_percentage"), "forecast_cost",
+        ratio("forecast_cost", "budget", 100).alias("forecast_utilization_percentage"), "mean_error", "mean_error_unchanged")
