@@ -55,3 +55,8 @@ def test_change_feed_turns_the_old_fact_into_the_new(spark, landed, tmp_path):
             copy[x.activity_id] = x.new
     assert copy == {x.activity_id: x for x in enriched(spark, landed).collect()}
     assert {x.change for x in feed} == {"insert", "update", "delete"}
+
+
+def test_partial_merge_joins_no_whole_facts(spark, landed):
+    merged = changes.upsert_partial_enriched(spark, landed)
+    assert "Join FullOuter" not in merged._jdf.queryExecution().optimizedPlan().toString()
