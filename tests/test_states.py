@@ -1,4 +1,4 @@
-"""The wide fact in two states of the data against two separate builds of it."""
+"""The wide fact in two states of the data against two separate builds of it, and its merges into stored tables."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ import pytest
 
 from groundwork.operators.marts import enrich_states
 from groundwork.operators.versions import base_rows, latest_in_states
-from groundwork.plans import changes
-from groundwork.plans.base import enriched, enriched_from_base
+from groundwork.plans import changes, pipeline
+from groundwork.plans.base import base_tables, enriched, enriched_from_base
 from groundwork.schemas import BASE_TABLES, KEYS, landing_schema
 
 SPLIT = dt.datetime(2024, 6, 1)
@@ -60,3 +60,18 @@ def test_change_feed_turns_the_old_fact_into_the_new(spark, landed, tmp_path):
 def test_partial_merge_joins_no_whole_facts(spark, landed):
     merged = changes.upsert_partial_enriched(spark, landed)
     assert "Join FullOuter" not in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_first_refresh_merges_with_nothing_and_later_ones_refuse_repeated_keys(spark, landed, tmp_path, monkeypatch):
+    warehouse = str(tmp_path / "warehouse")
+    base = base_tables(spark, landed)
+    pipeline.publish_tables(spark, warehouse, base)
+    with monkeypatch.context() as m:
+        m.setattr(pipeline, "upsert_partial", None)
+        m.setattr(pipeline, "upsert", None)
+        first = pipeline.refresh_analytics(spark, warehouse, SPLIT.date()).collect()
+    assert pipeline.refresh_analytics(spark, warehouse, SPLIT.date()).collect() == first
+    pipeline.publish_tables(spark, warehouse, {"contractors": base["contractors"].union(base["contractors"])})
+    with pytest.raises(Exception, match="unique|repeats"):
+        pipeline.refresh_analytics(spark, warehouse, SPLIT.date())
+    assert pipeline.read_published(spark, warehouse, "enriched_activities", None).count() == first[0].row_count
