@@ -126,12 +126,15 @@ def dedup_latest(df: DataFrame, key, ts: str = "updated_at") -> DataFrame:
     ``key`` is a column name or a list of them. Rows with a NULL key bypass
     the aggregate (a pushed-down ``IS NULL`` scan); the others go through one
     aggregate grouped by the key alone, ``min`` over :func:`version_order`.
+    They are shuffled as they are and sorted once afterwards: few rows are
+    repeats, so that combining them before the shuffle would only sort, and
+    spill, the whole table once more.
     """
     keys = _keys(key)
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    best = (df.where(~any_null)
+    best = (df.where(~any_null).repartition(*keys)
               .groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
               .agg(F.min(version_order(df, keys, ts)).alias("_m")))
     return best.select(*_best_values(df.columns, keys, ts)).unionByName(df.where(any_null))

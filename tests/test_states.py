@@ -6,9 +6,10 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from groundwork.operators.marts import enrich_states
-from groundwork.operators.versions import base_rows, latest_in_states
+from groundwork.operators.versions import base_rows, dedup_latest, latest_in_states
 from groundwork.plans import changes, pipeline
 from groundwork.plans.base import base_tables, enriched, enriched_from_base
 from groundwork.schemas import BASE_TABLES, KEYS, landing_schema
@@ -75,3 +76,13 @@ def test_first_refresh_merges_with_nothing_and_later_ones_refuse_repeated_keys(s
     with pytest.raises(Exception, match="unique|repeats"):
         pipeline.refresh_analytics(spark, warehouse, SPLIT.date())
     assert pipeline.read_published(spark, warehouse, "enriched_activities", None).count() == first[0].row_count
+
+
+def test_dedup_sorts_rows_only_after_their_shuffle(spark):
+    """Sorting a large table before the shuffle too would spill all of it once more."""
+    rows = spark.createDataFrame([("a", 1, "old"), ("a", 2, "new"), ("b", 1, "only"), (None, 1, "x"), (None, 1, "x")], "k string, day int, v string")
+    latest = dedup_latest(rows.withColumn("updated_at", F.expr("make_timestamp_ntz(2024, 1, day, 0, 0, 0)")).drop("day"), "k")
+    keyed = latest.where("k is not null")
+    before_shuffle = keyed._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(k")[1]
+    assert "Sort" not in before_shuffle
+    assert sorted((r.k or "", r.v) for r in latest.collect()) == [("", "x"), ("", "x"), ("a", "new"), ("b", "only")]
