@@ -47,7 +47,7 @@ def enrich_activities(activities: DataFrame, projects: DataFrame, contractors: D
                         F.col("location").alias("project_location"), "client_name", "architect")
     c = contractors.select(*span("c"), "contractor_id", "contractor_name", "contractor_type")
     m = materials.select(*span("m"), "material_id", "material_name", "material_category", "unit_price", "unit")
-    joined = a.join(p, "project_id").join(c, "contractor_id").join(m, "material_id")
+    joined = a.join(c, "contractor_id").join(p, "project_id").join(m, "material_id")
     common = []
     if periods:
         since, until = F.greatest(*[f"_{t}.since" for t in "apcm"]), F.least(*[f"_{t}.until" for t in "apcm"])
